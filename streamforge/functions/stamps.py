@@ -23,10 +23,22 @@ def utc_stamp(ts: Column, session_time_zone: str) -> Column:
     return F.date_format(F.to_utc_timestamp(ts, session_time_zone), LOAD_STAMP_PATTERN)
 
 
-def random_score(seed: int | None = None) -> Column:
+def uniform(seed: int | None = None, key: list[str] | None = None) -> Column:
+    """A uniform double in [0, 1).
+
+    With a seed and ``key`` columns the value is a hash of the seed and the
+    row's key, so it repeats whatever the partitioning, retries or batch
+    layout; with a seed alone it is Spark's per-partition generator.
+    """
+    if seed is not None and key:
+        bits = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in key]), F.lit(1 << 53))
+        return bits.cast("double") / F.lit(float(1 << 53))
+    return F.rand(seed) if seed is not None else F.rand()
+
+
+def random_score(seed: int | None = None, key: list[str] | None = None) -> Column:
     """A whole-valued double in 0..100; each end is half as likely as inner values."""
-    noise = F.rand(seed) if seed is not None else F.rand()
-    return F.round(noise * F.lit(100.0))
+    return F.round(uniform(seed, key) * F.lit(100.0))
 
 
 def multiple_flag(value: str | Column, divisor: int) -> Column:

@@ -23,11 +23,8 @@ USER_KEY = ["user_id"]
 
 # Winner among name updates of one customer: latest write time, then a
 # cleared (null) name, then the greatest name by byte order.
-NAME_UPDATE_ORDER: list[Column] = [
-    F.col("updated_at"),
-    F.col("full_name").isNull(),
-    F.col("full_name"),
-]
+def name_update_order() -> list[Column]:
+    return [F.col("updated_at"), F.col("full_name").isNull(), F.col("full_name")]
 
 
 def customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +108,7 @@ def apply_name_updates(spark: SparkSession, tables_dir: str, work: str) -> Keyed
     """Load the customer table, then apply the name change feed as one write."""
     table = customer_table(spark, tables_dir, work)
     updates = spark.read.parquet(table_path(tables_dir, NAME_UPDATES))
-    table.upsert(updates.select("cid", "full_name", "updated_at"), write_id="name-updates", order=NAME_UPDATE_ORDER)
+    table.upsert(updates.select("cid", "full_name", "updated_at"), write_id="name-updates", order=name_update_order())
     return table
 
 

@@ -19,6 +19,7 @@ from streamforge.streaming.sinks import (
     Trigger,
     drain,
     foreach_batch_sink,
+    refresh_table_view,
     table_view_sink,
     topic_sink,
     write_batch_partition,
@@ -53,10 +54,14 @@ SELECT "partition", "offset", order_id, order_status FROM decoded ORDER BY "part
 
 
 def orders_stamp_random(spark: SparkSession, tables_dir: str, seed: int | None = 12345, work_dir: str | None = None) -> DataFrame:
-    """Each decoded order with its micro-batch's arrival time and a random score 0..100."""
+    """Each decoded order with its micro-batch's arrival time and a random score 0..100.
+
+    With a seed the score is a hash of the seed and the message position, so
+    a re-run or a retried batch gives every message the same score.
+    """
     stream = decoded_order_stream(spark, tables_dir, fields=["order_id"], keep=("partition", "offset"))
     stamped = stream.select(
-        "partition", "offset", "order_id", random_score(seed).alias("score"), F.current_timestamp().alias("arrival")
+        "partition", "offset", "order_id", random_score(seed, ["partition", "offset"]).alias("score"), F.current_timestamp().alias("arrival")
     )
     return drain_to_parquet(stamped, job_dir(spark, "orders_stamp_random", work_dir))
 
@@ -234,6 +239,7 @@ def orders_memory_sql(
     work = job_dir(spark, "orders_memory_sql", work_dir)
     stream = decoded_order_stream(spark, tables_dir, fields=["order_id", "customer_id", "order_status"], keep=("offset",))
     drain(table_view_sink(stream, view, f"{work}/table", f"{work}/checkpoint"))
+    refresh_table_view(spark, view, f"{work}/table", stream.schema)
     return spark.sql(
         f"SELECT order_id, customer_id, order_status, `offset`, current_timestamp() AS query_time "
         f"FROM {view} WHERE order_status = 'delivered'"

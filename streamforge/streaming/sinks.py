@@ -100,15 +100,25 @@ def table_view_sink(
     """Feed a named table that SQL can query while the stream runs.
 
     The rows land in a Parquet folder (not in driver memory) and ``name`` is a
-    temporary view over it; every query of the view sees the batches committed
-    so far.
+    temporary view over it; ``refresh_table_view`` re-lists the folder so the
+    view shows every batch committed so far.
     """
-    spark = df.sparkSession
     query = parquet_sink(df, path, checkpoint, trigger=trigger, query_name=name)
-    spark.read.schema(df.schema).parquet(path).createOrReplaceTempView(name)
+    refresh_table_view(df.sparkSession, name, path, df.schema)
     return query
 
 
+def refresh_table_view(spark: SparkSession, name: str, path: str, schema) -> None:
+    """(Re)define the view ``name`` over the files a sink folder has committed."""
+    from streamforge.sources.paths import exists
+
+    if exists(spark, path):
+        view = spark.read.schema(schema).parquet(path)
+    else:
+        view = spark.createDataFrame([], schema)
+    view.createOrReplaceTempView(name)
+
+
 def foreach_batch_sink(
     df: DataFrame,
     fn: Callable[[DataFrame, int], None],

@@ -107,3 +107,26 @@ def _norm(v):
 
 def normalise(rows):
     return [tuple(_norm(v) for v in r) for r in rows]
+
+
+def assert_same_rows(df, con, sql: str, columns=None):
+    """The DataFrame holds exactly the rows of the DuckDB query (as a multiset)."""
+    cols = columns or df.columns
+    got = normalise(rows_of(df, cols))
+    expected = normalise(duck_rows(con, sql, cols))
+    assert len(got) == len(expected), (len(got), len(expected))
+    if got != expected:
+        got_set, expected_set = set(got), set(expected)
+        missing = [r for r in expected if r not in got_set][:5]
+        extra = [r for r in got if r not in expected_set][:5]
+        raise AssertionError({"missing": missing, "extra": extra})
+
+
+@pytest.fixture(scope="session")
+def duck_small(sf_small):
+    return duck(sf_small)
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck(odd_dir)
