@@ -61,3 +61,21 @@ def as_array(column: str):
     from pyspark.ml.functions import vector_to_array
 
     return vector_to_array(F.col(column))
+
+
+def _names(spec: str | list[str]) -> list[str]:
+    if isinstance(spec, str):
+        return [n.strip() for n in spec.split(",") if n.strip()]
+    return list(spec)
+
+
+def training_columns(df: DataFrame, features: str | list[str], target: str | list[str], key: str | None = None) -> DataFrame:
+    """Keep the feature columns and the first target, renamed ``label``.
+
+    Names may be given as lists or as comma-joined text; ``key`` keeps a row
+    key next to them.
+    """
+    feature_names = _names(features)
+    label = _names(target)[0]
+    keep = ([key] if key else []) + feature_names
+    return df.select(*[F.col(c) for c in keep], F.col(label).alias("label"))
