@@ -44,14 +44,27 @@ def _write_clock() -> int:
 
 
 class KeyedTable:
-    """A Parquet keyed table at ``path`` with key columns ``key``."""
-
-    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: T.StructType):
+    """A Parquet keyed table at ``path`` with key columns ``key``.
+
+    With ``version`` columns (for example an event time) the row with the
+    greatest version wins across writes, whatever order the writes came in;
+    without them the latest write wins.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: list[str],
+        schema: T.StructType,
+        version: list[str] | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
         self.schema = schema
         self.columns = [f.name for f in schema.fields]
+        self.version = list(version or [])
 
     @property
     def storage_schema(self) -> T.StructType:
@@ -66,6 +79,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, write_id: str, truncate: bool, order: list[Column | str] | None) -> None:
         seq = _write_clock()
+        order = order or ([F.col(v) for v in self.version] if self.version else None)
         if order:
             ranked = rows.withColumn("write_order", F.struct(*[F.col(o) if isinstance(o, str) else o for o in order]))
             rows = latest_per_key(ranked.select(*self.columns, "write_order"), self.key, ["write_order"])
@@ -103,7 +117,8 @@ class KeyedTable:
         live = stored.where(~F.col(TRUNCATE)).where(
             F.col(WRITE_SEQ) >= F.coalesce(cut.scalar(), F.lit(-1).cast("long"))
         )
-        ordered = live.withColumn("_order", F.struct(F.col(WRITE_SEQ), F.col(WRITE_ID)))
+        ordering = [F.col(v) for v in self.version] + [F.col(WRITE_SEQ), F.col(WRITE_ID)]
+        ordered = live.withColumn("_order", F.struct(*ordering))
         latest = latest_per_key(ordered.select(*self.columns, "_order"), self.key, ["_order"])
         return latest.select(*self.columns)
 
