@@ -17,7 +17,7 @@ from streamforge.plans.common import decoded_order_stream, drain_to_parquet, job
 from streamforge.streaming.sinks import batch_log_sink, drain, read_batch_log
 
 # DuckDB text of the order decoding: value as UTF-8 text when valid, fields
-# only from a JSON object, by exact name; shared by the reference queries below.
+# only from a JSON object, by exact name; shared by the DuckDB queries below.
 DECODED_ORDERS_SQL = """
 WITH txt AS (
   SELECT *, CASE WHEN value IS NULL THEN NULL ELSE try(decode(value)) END AS _t
