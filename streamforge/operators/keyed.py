@@ -108,20 +108,37 @@ class KeyedTable:
             raise PermissionError("overwrite replaces every row of the keyed table; pass confirm_truncate=True")
         self._write(rows, write_id or f"w{_write_clock()}", truncate=True, order=None)
 
+    def _truncation_cut(self, stored: DataFrame) -> int:
+        """Write time of the latest overwrite (-1 when none); reads ignore earlier writes."""
+        row = stored.where(F.col(TRUNCATE)).agg(F.max(WRITE_SEQ).alias("cut")).first()
+        return -1 if row is None or row["cut"] is None else int(row["cut"])
+
     def read(self) -> DataFrame:
-        """The current row of every key."""
+        """The current row of every key.
+
+        The overwrite cut is resolved first (a one-column scan that skips row
+        groups without truncation markers), so the filter on ``write_seq``
+        reaches the Parquet scan as a literal and files of superseded writes
+        are skipped by their statistics.
+        """
         if not exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
         stored = self.spark.read.schema(self.storage_schema).parquet(self.path)
-        cut = stored.where(F.col(TRUNCATE)).agg(F.max(WRITE_SEQ).alias("cut"))
-        live = stored.where(~F.col(TRUNCATE)).where(
-            F.col(WRITE_SEQ) >= F.coalesce(cut.scalar(), F.lit(-1).cast("long"))
-        )
+        cut = self._truncation_cut(stored)
+        live = stored.where(~F.col(TRUNCATE) & (F.col(WRITE_SEQ) >= F.lit(cut)))
         ordering = [F.col(v) for v in self.version] + [F.col(WRITE_SEQ), F.col(WRITE_ID)]
         ordered = live.withColumn("_order", F.struct(*ordering))
         latest = latest_per_key(ordered.select(*self.columns, "_order"), self.key, ["_order"])
         return latest.select(*self.columns)
 
+    def compact(self) -> None:
+        """Rewrite the current rows as one write that supersedes all earlier ones.
+
+        Reads then skip the older writes' files by their ``write_seq``
+        statistics; nothing is deleted.
+        """
+        self._write(self.read(), f"compacted-{_write_clock()}", truncate=True, order=None)
+
 
 def scan_table(spark: SparkSession, path: str, key: list[str] | None = None, schema: T.StructType | None = None) -> DataFrame:
     """Current rows of a keyed table: a table written by ``KeyedTable`` or a plain Parquet export."""

@@ -59,3 +59,62 @@ SELECT customer_id, to_timestamp((epoch_us("timestamp") // 86400000000) * 86400)
        count(*) AS messages, count(DISTINCT order_id) AS orders
 FROM decoded WHERE customer_id IS NOT NULL GROUP BY 1, 2
 """
+
+
+def _hours(later: str, earlier: str):
+    seconds = F.unix_micros(F.col(later)) - F.unix_micros(F.col(earlier))
+    return F.round(seconds.cast("double") / F.lit(3_600_000_000.0), 6)
+
+
+def order_delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from purchase to carrier and to customer for every delivered order.
+
+    The latest 'delivered' message of each order (by message time, then topic
+    position) carries the times; they are parsed as UTC from the payload, and
+    ``after_estimate`` tells whether the customer got the order after the
+    estimated delivery date.  Orders whose times do not parse keep nulls.
+    """
+    from streamforge.functions.orders import parse_utc_time
+    from streamforge.operators.keyed import latest_per_key
+
+    fields = ["order_id", "order_status", "order_purchase_timestamp", "order_delivered_carrier_date",
+              "order_delivered_customer_date", "order_estimated_delivery_date"]
+    decoded = decode_orders(order_table(spark, tables_dir), fields=fields)
+    delivered = decoded.where((F.col("order_status") == F.lit("delivered")) & F.col("order_id").isNotNull())
+    timed = delivered.select(
+        "order_id",
+        parse_utc_time("order_purchase_timestamp").alias("purchased"),
+        parse_utc_time("order_delivered_carrier_date").alias("to_carrier"),
+        parse_utc_time("order_delivered_customer_date").alias("to_customer"),
+        parse_utc_time("order_estimated_delivery_date").alias("estimated"),
+        F.struct("timestamp", "partition", "offset").alias("_position"),
+    )
+    latest = latest_per_key(timed, ["order_id"], ["_position"]).drop("_position")
+    return latest.select(
+        "order_id",
+        _hours("to_carrier", "purchased").alias("hours_to_carrier"),
+        _hours("to_customer", "purchased").alias("hours_to_customer"),
+        (F.col("to_customer") > F.col("estimated")).alias("after_estimate"),
+    )
+
+
+def _parsed_sql(col: str) -> str:
+    return (f"(coalesce(try_strptime({col} || 'Z', '%Y-%m-%d %H:%M:%SZ'), "
+            f"try_strptime({col}, '%Y-%m-%dT%H:%M:%S.%fZ'))::TIMESTAMP AT TIME ZONE 'UTC')")
+
+
+ORDER_DELIVERY_DELAYS_SQL = DECODED_ORDERS_SQL + f"""
+, latest AS (
+  SELECT order_id,
+         arg_max_null({_parsed_sql('order_purchase_timestamp')}, ("timestamp", "partition", "offset")) AS purchased,
+         arg_max_null({_parsed_sql('order_delivered_carrier_date')}, ("timestamp", "partition", "offset")) AS to_carrier,
+         arg_max_null({_parsed_sql('order_delivered_customer_date')}, ("timestamp", "partition", "offset")) AS to_customer,
+         arg_max_null({_parsed_sql('order_estimated_delivery_date')}, ("timestamp", "partition", "offset")) AS estimated
+  FROM decoded WHERE order_status = 'delivered' AND order_id IS NOT NULL GROUP BY order_id
+)
+SELECT order_id,
+       round((epoch_us(to_carrier) - epoch_us(purchased)) / 3600000000.0, 6) AS hours_to_carrier,
+       round((epoch_us(to_customer) - epoch_us(purchased)) / 3600000000.0, 6) AS hours_to_customer,
+       to_customer > estimated AS after_estimate
+FROM latest
+"""
