@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from streamforge.ml.split import train_test
 from streamforge.plans import houses, water
-from streamforge.sources.files import csv_stream
 from tests.conftest import assert_same_rows
 
 
@@ -159,3 +158,17 @@ def test_water_stream_scores_land_in_keyed_table(spark, sf_small, tmp_path):
         assert r["probability"] == pytest.approx(batch[r["sample_id"]], rel=1e-9)
         assert sum(r["probability"]) == pytest.approx(1.0)
         assert r["prediction"] == (1.0 if r["probability"][1] > 0.5 else 0.0)
+
+
+def test_categorical_ridge_matches_closed_form(spark, sf_small, tmp_path):
+    houses.house_price_ridge_categorical(spark, sf_small, work_dir=str(tmp_path / "cat"))
+    model = PipelineModel.load(str(tmp_path / "cat" / "model"))
+    indices = {r["house_id"]: (r["city_index"], r["country_index"]) for r in houses.ml_index(spark, sf_small).collect()}
+    train, _ = train_test(houses.houses(spark, sf_small), houses.KEY)
+    pdf = train.select(houses.KEY, *houses.NUMERIC, houses.LABEL).toPandas()
+    x = np.column_stack([pdf[houses.NUMERIC].to_numpy(float), np.array([indices[k] for k in pdf[houses.KEY]])])
+    y = pdf[houses.LABEL].to_numpy(float)
+    xc, yc = x - x.mean(0), y - y.mean()
+    penalty = houses.REG_PARAM / y.std() * np.diag(x.std(0) ** 2)
+    w = np.linalg.solve(xc.T @ xc / len(y) + penalty, xc.T @ yc / len(y))
+    assert np.allclose(model.stages[-1].coefficients.toArray(), w, rtol=1e-6)

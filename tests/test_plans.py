@@ -2,7 +2,7 @@
 
 import pytest
 
-from streamforge.plans import keyed, loads, order_state, orders, topic
+from streamforge.plans import keyed, order_state, orders, topic
 from streamforge.plans import order_windows as ow
 
 

@@ -1,8 +1,6 @@
 """Sinks and their returned queries, model hand-over and routing replays."""
 
-import pytest
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
 
 from streamforge.ml.features import training_columns
 from streamforge.ml.split import train_test
