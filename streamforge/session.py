@@ -9,20 +9,32 @@ storage.  A caller that wants a stable checkpoint passes its own ``work_dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints; raises when none is set."""
-    root = None
+def _configured_root(spark: SparkSession) -> str | None:
     try:
         root = spark.sparkContext.getCheckpointDir()
     except Exception:
         root = None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    return root or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder the session names for checkpoints.
+
+    On a cluster it must be set (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``); a job refuses to guess one.  In local
+    mode, where the machine's disk is the only storage, an unset directory is
+    set once to a fresh temporary folder.
+    """
+    root = _configured_root(spark)
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="streamforge-checkpoints-"))
+        root = _configured_root(spark)
     if not root:
         raise RuntimeError(
             "No checkpoint directory: set spark.checkpoint.dir (or call "
