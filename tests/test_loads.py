@@ -111,3 +111,17 @@ def test_inferred_schema_is_pinned(spark, tmp_path):
     assert types["sqft_living"] == "int" and types["street"] == "string"
     streamed = spark.read.parquet(str(tmp_path / "work" / "rows" / "out"))
     assert streamed.count() == 1
+
+
+def test_per_batch_load_resumes_after_restart(spark, tmp_path):
+    folder = str(tmp_path / "csv")
+    _land_csv(spark, ROWS[:10], folder, 2)
+    work = str(tmp_path / "work")
+    first = loads.category_stream_load_per_batch(spark, folder, work_dir=work).count()
+    more = str(tmp_path / "more")
+    _land_csv(spark, ROWS[10:], more, 1)
+    for name in os.listdir(more):
+        os.replace(f"{more}/{name}", f"{folder}/later-{name}")
+        os.utime(f"{folder}/later-{name}", (time.time(), time.time()))
+    again = loads.category_stream_load_per_batch(spark, folder, work_dir=work)
+    assert first == 10 and again.count() == len(ROWS)

@@ -56,9 +56,13 @@ def right(spark, tmp_path):
 
 def test_append_count_emits_closed_windows_once(spark, left, tmp_path):
     counts = windowed_count(_stream(spark, left), "t", "1 minute", delay="1 minute")
-    drain(parquet_sink(counts, str(tmp_path / "out"), str(tmp_path / "cp")))
+    query = drain(parquet_sink(counts, str(tmp_path / "out"), str(tmp_path / "cp")))
     got = {(_minute(r["window_start"]), r["n"]) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert got == {("00:00", 4), ("03:00", 1)}
+    progress = query.recentProgress
+    assert sum(op["numRowsDroppedByWatermark"] for p in progress for op in p["stateOperators"]) == 1
+    state = [p["stateOperators"][0]["numRowsTotal"] for p in progress if p["stateOperators"]]
+    assert state[-1] < max(state)
 
 
 def test_update_and_complete_counts(spark, left, tmp_path):
@@ -93,8 +97,10 @@ def test_left_join_emits_unmatched_after_window_closes(spark, left, right, tmp_p
         key="k", time_col="t", width="1 minute", delay="1 minute", how="left",
         left_cols={"lt": "left_time"}, right_cols={"rt": "right_time"},
     )
-    drain(parquet_sink(joined, str(tmp_path / "out"), str(tmp_path / "cp")))
+    query = drain(parquet_sink(joined, str(tmp_path / "out"), str(tmp_path / "cp")))
     rows = spark.read.parquet(str(tmp_path / "out")).collect()
+    state = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert state[-1] < max(state)
     matched = sorted((r["k"], _minute(r["window_start"])) for r in rows if r["right_time"] is not None)
     unmatched = sorted((r["k"], _minute(r["window_start"])) for r in rows if r["right_time"] is None)
     assert matched == [("a", "00:00"), ("a", "00:00")]
