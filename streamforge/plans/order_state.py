@@ -1,13 +1,14 @@
-"""Order state and customer activity derived from the order topic."""
+"""Order state, customer activity and delivery delays derived from the order topic."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamforge.functions.orders import decode_orders
-from streamforge.operators.keyed import KeyedTable
-from streamforge.plans.common import decoded_order_stream, job_dir, order_table
+from streamforge.functions.orders import decode_orders, parse_utc_time
+from streamforge.operators.keyed import KeyedTable, latest_per_key
+from streamforge.operators.windows import with_watermark
+from streamforge.plans.common import decoded_order_stream, drain_to_parquet, job_dir, order_table
 from streamforge.plans.order_windows import DECODED_ORDERS_SQL
 from streamforge.plans.orders import upsert_stream
 from streamforge.streaming.sinks import drain
@@ -74,8 +75,6 @@ def order_delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``after_estimate`` tells whether the customer got the order after the
     estimated delivery date.  Orders whose times do not parse keep nulls.
     """
-    from streamforge.functions.orders import parse_utc_time
-    from streamforge.operators.keyed import latest_per_key
 
     fields = ["order_id", "order_status", "order_purchase_timestamp", "order_delivered_carrier_date",
               "order_delivered_customer_date", "order_estimated_delivery_date"]
@@ -118,3 +117,59 @@ SELECT order_id,
        to_customer > estimated AS after_estimate
 FROM latest
 """
+
+
+def delivery_delay_summary(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Delivered orders per closed week of delivery, and how many arrived after their estimate.
+
+    Event time is the customer delivery time parsed from 'delivered' messages
+    (weeks start on Monday, UTC); a one-day watermark closes a week.  Copies
+    and retries of an order's delivered message count once per week (a
+    watermarked de-duplication feeds the weekly count), and a week is emitted
+    once, after it closes.
+    """
+
+    fields = ["order_id", "order_status", "order_delivered_customer_date", "order_estimated_delivery_date"]
+    stream = decoded_order_stream(spark, tables_dir, fields=fields, keep=())
+    delivered = stream.where((F.col("order_status") == F.lit("delivered")) & F.col("order_id").isNotNull()).select(
+        "order_id",
+        parse_utc_time("order_delivered_customer_date").alias("delivered_at"),
+        parse_utc_time("order_estimated_delivery_date").alias("estimated"),
+    )
+    timed = with_watermark(delivered.where(F.col("delivered_at").isNotNull()), "delivered_at", "1 day")
+    weekly = timed.select(
+        "order_id",
+        F.window("delivered_at", "7 days", "7 days", "4 days").alias("_week"),
+        (F.col("delivered_at") > F.col("estimated")).alias("late"),
+    ).dropDuplicates(["order_id", "_week"])
+    counts = weekly.groupBy(F.window(F.window_time("_week"), "7 days", "7 days", "4 days").alias("_w")).agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.sum(F.when(F.col("late"), 1).otherwise(0)).cast("long").alias("after_estimate"),
+    )
+    result = counts.select(
+        F.col("_w.start").alias("week_start"),
+        "delivered_orders",
+        "after_estimate",
+        F.round(F.col("after_estimate") / F.col("delivered_orders"), 6).alias("share_after_estimate"),
+    )
+    return drain_to_parquet(result, job_dir(spark, "delivery_delay_summary", work_dir))
+
+
+DELIVERY_DELAY_SUMMARY_SQL = DECODED_ORDERS_SQL + f"""
+, delivered AS (
+  SELECT order_id, {_parsed_sql('order_delivered_customer_date')} AS delivered_at,
+         {_parsed_sql('order_estimated_delivery_date')} AS estimated
+  FROM decoded WHERE order_status = 'delivered' AND order_id IS NOT NULL
+), timed AS (
+  SELECT *, to_timestamp(((epoch_us(delivered_at) - 345600000000) // 604800000000) * 604800 + 345600) AS week_start
+  FROM delivered WHERE delivered_at IS NOT NULL
+), firsts AS (
+  SELECT order_id, week_start, bool_or(delivered_at > estimated) AS any_late, bool_and(delivered_at > estimated) AS all_late
+  FROM timed GROUP BY 1, 2
+)
+SELECT week_start, count(*) AS delivered_orders, sum(CASE WHEN all_late THEN 1 ELSE 0 END)::BIGINT AS after_estimate,
+       round(sum(CASE WHEN all_late THEN 1 ELSE 0 END) / count(*), 6) AS share_after_estimate
+FROM firsts
+GROUP BY 1
+HAVING week_start + INTERVAL 7 DAY <= (SELECT max(delivered_at) - INTERVAL 1 DAY FROM timed)
+"""
