@@ -173,3 +173,41 @@ FROM firsts
 GROUP BY 1
 HAVING week_start + INTERVAL 7 DAY <= (SELECT max(delivered_at) - INTERVAL 1 DAY FROM timed)
 """
+
+
+# Order statuses in lifecycle order, as producers send them.
+LIFECYCLE = ["created", "approved", "shipped", "delivered"]
+
+
+def status_transition_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours between an order's consecutive lifecycle statuses, by message time.
+
+    Each status's time is the earliest message carrying it exactly as sent;
+    a step is null when either status never arrived.  One partial aggregate
+    per order, so the bulk buyer's orders spread like any others.
+    """
+    decoded = decode_orders(order_table(spark, tables_dir), fields=["order_id", "order_status"], keep=("timestamp",))
+    firsts = decoded.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        *[F.min(F.when(F.col("order_status") == F.lit(s), F.col("timestamp"))).alias(s) for s in LIFECYCLE]
+    )
+    steps = [
+        _hours(later, earlier).alias(f"hours_{earlier}_to_{later}") for earlier, later in zip(LIFECYCLE, LIFECYCLE[1:])
+    ]
+    return firsts.select("order_id", *steps)
+
+
+STATUS_TRANSITION_TIMES_SQL = DECODED_ORDERS_SQL + """
+, firsts AS (
+  SELECT order_id,
+         min("timestamp") FILTER (WHERE order_status = 'created') AS created,
+         min("timestamp") FILTER (WHERE order_status = 'approved') AS approved,
+         min("timestamp") FILTER (WHERE order_status = 'shipped') AS shipped,
+         min("timestamp") FILTER (WHERE order_status = 'delivered') AS delivered
+  FROM decoded WHERE order_id IS NOT NULL GROUP BY order_id
+)
+SELECT order_id,
+       round((epoch_us(approved) - epoch_us(created)) / 3600000000.0, 6) AS hours_created_to_approved,
+       round((epoch_us(shipped) - epoch_us(approved)) / 3600000000.0, 6) AS hours_approved_to_shipped,
+       round((epoch_us(delivered) - epoch_us(shipped)) / 3600000000.0, 6) AS hours_shipped_to_delivered
+FROM firsts
+"""
