@@ -16,7 +16,7 @@ from streamforge.functions.orders import decode_orders
 from streamforge.operators.windows import with_watermark
 from streamforge.plans.common import job_dir
 from streamforge.sources.messages import message_stream
-from streamforge.streaming.sinks import Trigger, drain, foreach_batch_sink, parquet_sink, write_batch_partition
+from streamforge.streaming.sinks import Trigger, drain, foreach_batch_sink, parquet_sink, read_parquet_folder, write_batch_partition
 
 RESUME_COLUMNS = ["order_id", "customer_id", "order_status", "partition", "offset", "timestamp"]
 
@@ -45,7 +45,7 @@ def append_decoded_orders(
 
 def read_decoded_orders(spark: SparkSession, out: str) -> DataFrame:
     schema = "order_id string, customer_id string, order_status string, partition int, offset bigint, timestamp timestamp"
-    return spark.read.schema(schema).parquet(out)
+    return read_parquet_folder(spark, out, schema)
 
 
 def late_row_counts(
@@ -83,7 +83,7 @@ def late_row_counts(
     query = foreach_batch_sink(rows, count_batch, f"{work}/checkpoint")
     handle["query"] = query
     drain(query)
-    logged = spark.read.schema("rows long, dropped long, batch_id long").parquet(log)
+    logged = read_parquet_folder(spark, log, "rows long, dropped long, batch_id long")
     totals = logged.agg(F.sum("rows").alias("rows"), F.sum("dropped").alias("dropped"))
     return totals.select(
         (F.coalesce(F.col("rows"), F.lit(0)) - F.coalesce(F.col("dropped"), F.lit(0))).cast("long").alias("kept"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from streamforge.functions.orders import decode_orders
 from streamforge.session import table_path, work_dir_for
 from streamforge.sources.messages import message_stream, message_table
-from streamforge.streaming.sinks import Trigger, drain, parquet_sink
+from streamforge.streaming.sinks import Trigger, drain, parquet_sink, read_parquet_folder
 
 ORDER_TOPIC_TABLE = "order_messages"
 
@@ -34,7 +34,7 @@ def drain_to_parquet(
     """Run an append-mode stream to completion into ``work/out``; read it back."""
     out, checkpoint = f"{work}/out", f"{work}/checkpoint"
     drain(parquet_sink(result, out, checkpoint, trigger=trigger, partition_by=partition_by))
-    return result.sparkSession.read.schema(result.schema).parquet(out)
+    return read_parquet_folder(result.sparkSession, out, result.schema)
 
 
 def job_dir(spark: SparkSession, job: str, work_dir: str | None) -> str:

@@ -19,6 +19,7 @@ from streamforge.streaming.sinks import (
     Trigger,
     drain,
     foreach_batch_sink,
+    read_parquet_folder,
     refresh_table_view,
     table_view_sink,
     topic_sink,
@@ -209,7 +210,7 @@ def _published(spark: SparkSession, tables_dir: str, value, work: str) -> DataFr
     )
     topic_path = f"{work}/topic"
     drain(topic_sink(messages, "orders_out", f"{work}/checkpoint", path=topic_path))
-    written = spark.read.parquet(topic_path)
+    written = read_parquet_folder(spark, topic_path, messages.schema)
     return written.select("partition", "src_offset", "key", F.col("value").cast("string").alias("value"))
 
 
@@ -278,7 +279,7 @@ def orders_route_preview(
 
     drain(foreach_batch_sink(_routed_stream(spark, tables_dir), preview, f"{work}/checkpoint"))
     schema = "order_id string, order_status string, route string, batch_id long"
-    return spark.read.schema(schema).parquet(out).select("order_id", "order_status", "route")
+    return read_parquet_folder(spark, out, schema).select("order_id", "order_status", "route")
 
 
 _ROUTE_SQL = "CASE WHEN order_status = 'delivered' THEN 'delivered' WHEN order_status IS NOT NULL THEN 'not_delivered' ELSE 'unmatched' END"
@@ -316,7 +317,7 @@ def orders_route_write(spark: SparkSession, tables_dir: str, work_dir: str | Non
             batch.unpersist()
 
     drain(foreach_batch_sink(_routed_stream(spark, tables_dir), route, f"{work}/checkpoint"))
-    logged = spark.read.schema("route string, n long, batch_id long").parquet(counts)
+    logged = read_parquet_folder(spark, counts, "route string, n long, batch_id long")
     return logged.groupBy("route").agg(F.sum("n").alias("n"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamforge.functions.stamps import load_stamp, utc_stamp
 from streamforge.session import session_time_zone
-from streamforge.streaming.sinks import Trigger, parquet_sink
+from streamforge.streaming.sinks import Trigger, parquet_sink, read_parquet_folder
 
 PARTITION = "p_date"
 
@@ -30,7 +30,7 @@ def load_batch(df: DataFrame, root: str, stamp: str | None = None) -> str:
 def read_load(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """A load folder read back with ``p_date`` as text."""
     full = T.StructType(list(schema.fields) + [T.StructField(PARTITION, T.StringType())])
-    return spark.read.schema(full).parquet(root)
+    return read_parquet_folder(spark, root, full)
 
 
 def load_stream_per_run(

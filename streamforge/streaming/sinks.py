@@ -155,12 +155,21 @@ def batch_log_sink(
     return foreach_batch_sink(df, write, checkpoint, trigger=trigger, output_mode=output_mode)
 
 
+def read_parquet_folder(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A sink folder read with ``schema``; empty when the stream never wrote a batch."""
+    from streamforge.sources.paths import exists
+
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_batch_log(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows of a batch log with their ``batch_id``."""
     from pyspark.sql import types as T
 
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(full).parquet(path)
+    return read_parquet_folder(spark, path, full)
 
 
 def topic_sink(

@@ -41,3 +41,15 @@ def test_watermark_alone_drops_nothing(spark, sf_small, duck_small):
 def test_sliding_counts_add_up_to_twice_the_rows(spark, sf_small, duck_small):
     total = ow.sliding_count(spark, sf_small).agg({"n": "sum"}).first()[0]
     assert total == 2 * duck_small.sql("SELECT count(*) FROM order_messages").fetchall()[0][0]
+
+
+def test_empty_topic_gives_empty_results(spark, tmp_path):
+    from streamforge.plans import orders
+    from streamforge.sources.messages import ENVELOPE_SCHEMA
+
+    folder = tmp_path / "tables"
+    spark.createDataFrame([], ENVELOPE_SCHEMA).coalesce(1).write.parquet(str(folder / "staged"))
+    part = next(p for p in (folder / "staged").iterdir() if p.name.endswith(".parquet"))
+    part.rename(folder / "order_messages.parquet")
+    for job in [ow.hourly_status_counts, ow.tumbling_count_update, ow.dedup_instant, orders.orders_route_write]:
+        assert job(spark, str(folder)).count() == 0
