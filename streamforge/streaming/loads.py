@@ -8,14 +8,15 @@ processing time.  ``p_date`` is read back as text, never as a number.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from streamforge.functions.stamps import load_stamp, utc_stamp
-from streamforge.session import session_time_zone
-from streamforge.streaming.sinks import Trigger, parquet_sink, read_parquet_folder
+from streamforge.functions.stamps import load_stamp
+from streamforge.streaming.sinks import Trigger, foreach_batch_sink, parquet_sink, read_parquet_folder
 
 PARTITION = "p_date"
 
@@ -45,11 +46,35 @@ def load_stream_per_run(
 def load_stream_per_batch(
     stream: DataFrame, root: str, checkpoint: str, trigger: Trigger = "1 second"
 ) -> StreamingQuery:
-    """Each micro-batch lands under its own ``p_date``: the batch's processing time in UTC.
+    """Each micro-batch lands under its own ``p_date``: the UTC time, to the second, it was processed.
 
-    ``current_timestamp`` is fixed per micro-batch; with a trigger interval of
-    at least one second, two batches never share a stamp.
+    Stamps have one-second resolution, so a batch that would share its
+    second with the previous batch waits for the next second first; stamps
+    therefore never repeat and never decrease.  A batch's stamp is logged
+    under its batch id (in ``root/_batch_stamps``, a folder readers skip), so a
+    replayed batch reuses its stamp and overwrites its own partition.
     """
-    tz = session_time_zone(stream.sparkSession)
-    stamped = stream.withColumn(PARTITION, utc_stamp(F.current_timestamp(), tz))
-    return parquet_sink(stamped, root, checkpoint, trigger=trigger, partition_by=[PARTITION])
+    spark = stream.sparkSession
+    stamps_root = f"{root}/_batch_stamps"
+    seen = read_parquet_folder(spark, stamps_root, "p_date string, batch_id long").agg(F.max("p_date")).first()
+    last = {"stamp": seen[0] if seen else None}
+
+    def stamp_for(batch_id: int) -> str:
+        logged = read_parquet_folder(spark, f"{stamps_root}/batch_id={batch_id}", "p_date string").first()
+        if logged is not None:
+            return logged["p_date"]
+        stamp = load_stamp()
+        while last["stamp"] is not None and stamp <= last["stamp"]:
+            time.sleep(1.0 - (time.time() % 1.0) + 0.001)
+            stamp = load_stamp()
+        spark.createDataFrame([(stamp,)], "p_date string").coalesce(1).write.mode("overwrite").parquet(
+            f"{stamps_root}/batch_id={batch_id}"
+        )
+        return stamp
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stamp = stamp_for(batch_id)
+        last["stamp"] = max(stamp, last["stamp"] or stamp)
+        batch.write.mode("overwrite").parquet(f"{root}/{PARTITION}={stamp}")
+
+    return foreach_batch_sink(stream, write, checkpoint, trigger=trigger)
