@@ -109,8 +109,13 @@ def test_inferred_schema_is_pinned(spark, tmp_path):
     types = {r["column_name"]: r["data_type"] for r in rows}
     assert types["house_id"] == "bigint" and types["date"] == "timestamp" and types["price"] == "double"
     assert types["sqft_living"] == "int" and types["street"] == "string"
+    from streamforge.sources.files import csv_table, load_schema
+
+    batch = csv_table(spark, folder)
+    assert load_schema(spark, str(tmp_path / "work" / "schema")) == batch.schema
     streamed = spark.read.parquet(str(tmp_path / "work" / "rows" / "out"))
-    assert streamed.count() == 1
+    assert streamed.schema == batch.schema
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
 
 def test_per_batch_load_resumes_after_restart(spark, tmp_path):
