@@ -16,6 +16,7 @@ applied to ``read`` is pushed below the aggregate into the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +44,12 @@ def _write_clock() -> int:
     return time.time_ns() // 1000
 
 
+def stream_write_id(checkpoint: str, batch_id: int) -> str:
+    """Write id of one micro-batch of one stream (its checkpoint names the stream)."""
+    digest = hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"stream-{digest}-batch-{batch_id:012d}"
+
+
 class KeyedTable:
     """A Parquet keyed table at ``path`` with key columns ``key``.
 

@@ -9,7 +9,7 @@ from streamforge.functions.orders import ORDER_FIELDS, decode_orders, encode_jso
 from streamforge.functions.stamps import random_score
 from streamforge.operators.joins import join_static as stream_static_join
 from streamforge.operators.joins import window_join
-from streamforge.operators.keyed import KeyedTable
+from streamforge.operators.keyed import KeyedTable, stream_write_id
 from streamforge.operators.routing import delivery_route
 from streamforge.plans.common import decoded_order_stream, drain_to_parquet, job_dir, order_table
 from streamforge.plans.keyed import customers
@@ -108,10 +108,13 @@ def upsert_stream(
     trigger: Trigger = None,
     output_mode: str = "append",
 ):
-    """Upsert every micro-batch into a keyed table; a replayed batch id rewrites its own write."""
+    """Upsert every micro-batch into a keyed table; a replayed batch id rewrites its own write.
+
+    Write ids carry the stream's identity, so several streams can feed one table.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, write_id=f"batch-{batch_id}")
+        table.upsert(batch, write_id=stream_write_id(checkpoint, batch_id))
 
     return foreach_batch_sink(stream, write, checkpoint, trigger=trigger, output_mode=output_mode)
 

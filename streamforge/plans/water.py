@@ -18,7 +18,7 @@ from streamforge.ml.features import (
 )
 from streamforge.ml.metrics import balanced_accuracy, roc_auc
 from streamforge.ml.split import train_test
-from streamforge.operators.keyed import KeyedTable
+from streamforge.operators.keyed import KeyedTable, stream_write_id
 from streamforge.plans.common import job_dir
 from streamforge.session import table_path
 from streamforge.sources.files import csv_stream
@@ -166,7 +166,7 @@ def score_water_stream(
     table = KeyedTable(spark, f"{work}/predictions", [KEY], scored.schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, write_id=f"batch-{batch_id}")
+        table.upsert(batch, write_id=stream_write_id(f"{work}/checkpoint", batch_id))
 
     drain(foreach_batch_sink(scored, upsert, f"{work}/checkpoint"))
     return table.read()

@@ -41,3 +41,12 @@ def test_load_partitions_are_pruned(spark, tmp_path):
     plan = _plan(loaded)
     assert "PartitionFilters: [isnotnull(p_date" in plan
     assert loaded.count() == 1
+
+
+def test_latest_row_and_statistics_aggregate_before_the_shuffle(spark, sf_tiny, tmp_path):
+    keyed_plan = _plan(keyed.customer_table(spark, sf_tiny, str(tmp_path / "k")).read())
+    assert "partial_max_by" in keyed_plan
+    offsets_plan = _plan(topic.topic_offsets(spark, sf_tiny))
+    assert "partial_min" in offsets_plan and "partial_max" in offsets_plan
+    activity_plan = _plan(order_state.customer_daily_activity(spark, sf_tiny))
+    assert "partial_count" in activity_plan
