@@ -8,15 +8,54 @@ from pyspark.sql import functions as F
 from streamforge.operators.windows import with_watermark, window_of
 
 
-def join_static(stream: DataFrame, static: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
-    """Stateless join of every micro-batch to a bounded table.
+def estimated_size(df: DataFrame) -> int:
+    """The optimizer's size estimate of a bounded DataFrame, in bytes."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
 
-    Repeated keys on either side multiply rows.  The join strategy is left to
-    the optimizer, which broadcasts the static side only when its measured size
-    is under the session's broadcast threshold and shuffles both sides
-    otherwise.
+
+def broadcast_limit(spark) -> int:
+    """The session's broadcast threshold in bytes; negative when broadcasting is off."""
+    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip()
+    if text.lstrip("-").isdigit():
+        return int(text)
+    return int(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(text))
+
+
+def join_static(
+    stream: DataFrame,
+    static: DataFrame,
+    left_key: str,
+    right_key: str | None = None,
+    how: str = "inner",
+    salt_buckets: int = 32,
+) -> DataFrame:
+    """Stateless join of every micro-batch to a bounded table on one key.
+
+    Repeated keys on either side multiply rows.  When the table's estimated
+    size is within the session's broadcast threshold it is broadcast; beyond
+    it the join shuffles, and a hot key on the stream side (one customer may
+    hold a large share of all messages) is split over ``salt_buckets`` tasks:
+    each stream row takes one salt from a hash of its columns and every table
+    row is repeated once per salt, so each pair still meets exactly once.
     """
-    return stream.join(static, on, how)
+    rk = right_key or left_key
+    same_name = rk == left_key
+    limit = broadcast_limit(stream.sparkSession)
+    if limit >= 0 and estimated_size(static) <= limit:
+        if same_name:
+            return stream.join(F.broadcast(static), left_key, how)
+        return stream.join(F.broadcast(static), stream[left_key] == static[rk], how)
+    salted_stream = stream.withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in stream.columns]), F.lit(salt_buckets)).cast("int")
+    )
+    salted_static = static.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    if same_name:
+        joined = salted_stream.join(salted_static, [left_key, "_salt"], how)
+    else:
+        cond = (salted_stream[left_key] == salted_static[rk]) & (salted_stream["_salt"] == salted_static["_salt"])
+        joined = salted_stream.join(salted_static, cond, how).drop(salted_static["_salt"])
+    return joined.drop("_salt")
 
 
 def window_join(

@@ -85,7 +85,7 @@ def enriched_orders(spark: SparkSession, tables_dir: str, **source_options) -> D
     """Order stream enriched with customer names; orders of unknown customers drop out."""
     stream = decoded_order_stream(spark, tables_dir, fields=["order_id", "customer_id"], keep=(), **source_options)
     names = customers(spark, tables_dir).select("cid", "full_name")
-    joined = stream_static_join(stream, names, stream["customer_id"] == names["cid"])
+    joined = stream_static_join(stream, names, "customer_id", "cid")
     return joined.select(F.col("order_id").alias("oid"), "cid", "full_name")
 
 

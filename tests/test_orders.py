@@ -67,3 +67,21 @@ def test_scores_repeat_with_a_seed(spark, sf_small):
     a = {(r["partition"], r["offset"], r["score"]) for r in orders.orders_stamp_random(spark, sf_small, seed=7).collect()}
     b = {(r["partition"], r["offset"], r["score"]) for r in orders.orders_stamp_random(spark, sf_small, seed=7).collect()}
     assert a == b
+
+
+def test_salted_join_equals_plain_join(spark, odd_dir, duck_odd, tmp_path):
+    from streamforge.operators.joins import join_static as salted
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stream = orders.decoded_order_stream(spark, odd_dir, fields=["order_id", "customer_id"], keep=("offset",))
+        names = orders.customers(spark, odd_dir)
+        joined = salted(stream, names, "customer_id", "cid", salt_buckets=7).select(
+            F.col("order_id").alias("oid"), "cid", "full_name"
+        )
+        plan = joined._jdf.queryExecution().analyzed().toString()
+        assert "_salt" in plan
+        out = orders.drain_to_parquet(joined, str(tmp_path / "salted"))
+        assert_same_rows(out, duck_odd, orders.JOIN_KEYED_SQL)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
