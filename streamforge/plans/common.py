@@ -23,8 +23,13 @@ def order_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decoded_order_stream(
-    spark: SparkSession, tables_dir: str, fields: list[str] | None = None, keep=("partition", "offset", "timestamp"), **source_options
+    spark: SparkSession,
+    tables_dir: str,
+    fields: list[str] | None = None,
+    keep: tuple[str, ...] = ("partition", "offset", "timestamp"),
+    **source_options,
 ) -> DataFrame:
+    """The order topic streamed and decoded; ``fields`` picks order fields, ``keep`` envelope columns."""
     return decode_orders(order_stream(spark, tables_dir, **source_options), fields=fields, keep=keep)
 
 
