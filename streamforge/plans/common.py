@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamforge.functions.orders import decode_orders
-from streamforge.session import table_path, work_dir_for
+from streamforge.session import shuffle_partitions, table_path, work_dir_for
 from streamforge.sources.messages import message_stream, message_table
 from streamforge.streaming.sinks import Trigger, drain, parquet_sink, read_parquet_folder
 
@@ -34,11 +34,21 @@ def decoded_order_stream(
 
 
 def drain_to_parquet(
-    result: DataFrame, work: str, trigger: Trigger = None, partition_by: list[str] | None = None
+    result: DataFrame,
+    work: str,
+    trigger: Trigger = None,
+    partition_by: list[str] | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Run an append-mode stream to completion into ``work/out``; read it back."""
+    """Run an append-mode stream to completion into ``work/out``; read it back.
+
+    ``state_partitions`` sizes a stateful stream's state at its first start
+    (the session's shuffle partitions when None).
+    """
     out, checkpoint = f"{work}/out", f"{work}/checkpoint"
-    drain(parquet_sink(result, out, checkpoint, trigger=trigger, partition_by=partition_by))
+    with shuffle_partitions(result.sparkSession, state_partitions):
+        query = parquet_sink(result, out, checkpoint, trigger=trigger, partition_by=partition_by)
+    drain(query)
     return read_parquet_folder(result.sparkSession, out, result.schema)
 
 

@@ -14,6 +14,7 @@ from streamforge.functions.orders import parse_utc_time
 from streamforge.operators.dedup import dedup_by_time, dedup_by_window
 from streamforge.operators.windows import tag_windows, windowed_count, with_watermark, window_of
 from streamforge.plans.common import decoded_order_stream, drain_to_parquet, job_dir, order_stream, order_table
+from streamforge.session import shuffle_partitions
 from streamforge.streaming.sinks import batch_log_sink, drain, read_batch_log
 
 # DuckDB text of the order decoding: value as UTF-8 text when valid, fields
@@ -81,10 +82,12 @@ def watermark_only(spark: SparkSession, tables_dir: str, work_dir: str | None =
     return drain_to_parquet(bounded, job_dir(spark, "watermark_only", work_dir))
 
 
-def tumbling_count_append(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def tumbling_count_append(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Messages per closed one-minute window, one-minute watermark, each window emitted once."""
     counts = windowed_count(order_stream(spark, tables_dir), "timestamp", "1 minute", delay="1 minute")
-    return drain_to_parquet(counts, job_dir(spark, "tumbling_count_append", work_dir))
+    return drain_to_parquet(counts, job_dir(spark, "tumbling_count_append", work_dir), state_partitions=state_partitions)
 
 
 TUMBLING_COUNT_APPEND_SQL = f"""
@@ -104,16 +107,20 @@ def _last_emission(log: DataFrame, key: str) -> DataFrame:
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
 
 
-def _drain_log(result: DataFrame, work: str, output_mode: str) -> DataFrame:
+def _drain_log(result: DataFrame, work: str, output_mode: str, state_partitions: int | None = None) -> DataFrame:
     log_path = f"{work}/emissions"
-    drain(batch_log_sink(result, log_path, f"{work}/checkpoint", output_mode=output_mode))
+    with shuffle_partitions(result.sparkSession, state_partitions):
+        query = batch_log_sink(result, log_path, f"{work}/checkpoint", output_mode=output_mode)
+    drain(query)
     return read_batch_log(result.sparkSession, log_path, result.schema)
 
 
-def tumbling_count_update(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def tumbling_count_update(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Messages per one-minute window in update mode; each window's last emission."""
     counts = windowed_count(order_stream(spark, tables_dir), "timestamp", "1 minute", delay="1 minute")
-    log = _drain_log(counts, job_dir(spark, "tumbling_count_update", work_dir), "update")
+    log = _drain_log(counts, job_dir(spark, "tumbling_count_update", work_dir), "update", state_partitions)
     return _last_emission(log, "window_start").select("window_start", "window_end", "n")
 
 
@@ -126,20 +133,24 @@ GROUP BY 1, 2
 """
 
 
-def tumbling_count_complete(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def tumbling_count_complete(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Messages per one-minute window in complete mode; the last full emission."""
     counts = windowed_count(order_stream(spark, tables_dir), "timestamp", "1 minute", delay="1 minute")
-    log = _drain_log(counts, job_dir(spark, "tumbling_count_complete", work_dir), "complete")
+    log = _drain_log(counts, job_dir(spark, "tumbling_count_complete", work_dir), "complete", state_partitions)
     last = log.agg(F.max("batch_id").alias("batch_id"))
     return log.join(last, "batch_id").select("window_start", "window_end", "n")
 
 
-def sliding_count(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def sliding_count(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Messages per one-minute window sliding every 30 s, two-minute watermark."""
     counts = windowed_count(
         order_stream(spark, tables_dir), "timestamp", "1 minute", slide="30 seconds", delay="2 minutes"
     )
-    log = _drain_log(counts, job_dir(spark, "sliding_count", work_dir), "update")
+    log = _drain_log(counts, job_dir(spark, "sliding_count", work_dir), "update", state_partitions)
     return _last_emission(log, "window_start").select("window_start", "window_end", "n")
 
 
@@ -151,7 +162,9 @@ GROUP BY 1, 2
 """
 
 
-def hourly_status_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def hourly_status_counts(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Messages of each order status in each closed hour of message time.
 
     The topic is decoded in the stream; status is taken exactly as sent (a
@@ -161,7 +174,7 @@ def hourly_status_counts(spark: SparkSession, tables_dir: str, work_dir: str | N
     stream = decoded_order_stream(spark, tables_dir, fields=["order_status"], keep=("timestamp",))
     counts = windowed_count(stream, "timestamp", "1 hour", delay="1 hour", by=["order_status"])
     result = counts.select("window_start", "order_status", "n")
-    return drain_to_parquet(result, job_dir(spark, "hourly_status_counts", work_dir))
+    return drain_to_parquet(result, job_dir(spark, "hourly_status_counts", work_dir), state_partitions=state_partitions)
 
 
 HOURLY_STATUS_COUNTS_SQL = DECODED_ORDERS_SQL + f"""
@@ -172,7 +185,9 @@ HAVING window_start + INTERVAL 1 HOUR <= (SELECT max("timestamp") - INTERVAL 1 H
 """
 
 
-def purchase_hour_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def purchase_hour_counts(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Distinct orders and messages per closed hour of the payload's purchase time.
 
     Event time is the purchase time parsed from the message (UTC); rows whose
@@ -190,7 +205,7 @@ def purchase_hour_counts(spark: SparkSession, tables_dir: str, work_dir: str | N
         F.count("order_id").alias("orders"), F.sum("_rows").alias("messages")
     )
     result = per_hour.select(F.col("_h.start").alias("window_start"), "orders", "messages")
-    return drain_to_parquet(result, job_dir(spark, "purchase_hour_counts", work_dir))
+    return drain_to_parquet(result, job_dir(spark, "purchase_hour_counts", work_dir), state_partitions=state_partitions)
 
 
 PURCHASE_HOUR_COUNTS_SQL = DECODED_ORDERS_SQL + f"""
@@ -207,11 +222,13 @@ HAVING window_start + INTERVAL 1 HOUR <= (SELECT max(p) - INTERVAL 1 HOUR FROM p
 """
 
 
-def dedup_instant(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def dedup_instant(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """One message per (status as sent, message time), one-hour watermark."""
     stream = decoded_order_stream(spark, tables_dir, fields=["order_status", "order_id"], keep=("timestamp",))
     deduped = dedup_by_time(stream, ["order_status"], "timestamp", "1 hour")
-    return drain_to_parquet(deduped.select("order_status", "timestamp", "order_id"), job_dir(spark, "dedup_instant", work_dir))
+    return drain_to_parquet(deduped.select("order_status", "timestamp", "order_id"), job_dir(spark, "dedup_instant", work_dir), state_partitions=state_partitions)
 
 
 DEDUP_INSTANT_SQL = DECODED_ORDERS_SQL + """
@@ -219,11 +236,13 @@ SELECT order_status, "timestamp", any_value(order_id) AS order_id FROM decoded G
 """
 
 
-def dedup_tumbling(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def dedup_tumbling(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """One message per status per two-minute window, one-minute watermark."""
     stream = decoded_order_stream(spark, tables_dir, fields=["order_status", "order_id"], keep=("timestamp",))
     deduped = dedup_by_window(stream, ["order_status"], "timestamp", "2 minutes", delay="1 minute", carry=["order_id"])
-    return drain_to_parquet(deduped, job_dir(spark, "dedup_tumbling", work_dir))
+    return drain_to_parquet(deduped, job_dir(spark, "dedup_tumbling", work_dir), state_partitions=state_partitions)
 
 
 DEDUP_TUMBLING_SQL = DECODED_ORDERS_SQL + f"""
@@ -233,11 +252,13 @@ FROM decoded GROUP BY 1, 2, 3
 """
 
 
-def dedup_sliding(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def dedup_sliding(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """One message per status per sliding one-minute window (30 s slide), two-minute watermark."""
     stream = decoded_order_stream(spark, tables_dir, fields=["order_status"], keep=("timestamp",))
     deduped = dedup_by_window(stream, ["order_status"], "timestamp", "1 minute", slide="30 seconds", delay="2 minutes")
-    return drain_to_parquet(deduped, job_dir(spark, "dedup_sliding", work_dir))
+    return drain_to_parquet(deduped, job_dir(spark, "dedup_sliding", work_dir), state_partitions=state_partitions)
 
 
 DEDUP_SLIDING_SQL = DECODED_ORDERS_SQL + f"""
@@ -247,7 +268,9 @@ FROM decoded, (SELECT unnest([0, 1]) AS k)
 """
 
 
-def dedup_sliding_copies(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def dedup_sliding_copies(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Collapse the sliding-window copies of each message to one per (status, time).
 
     There is no watermark, so the de-duplication state keeps every key ever
@@ -256,7 +279,7 @@ def dedup_sliding_copies(spark: SparkSession, tables_dir: str, work_dir: str | N
     stream = decoded_order_stream(spark, tables_dir, fields=["order_status"], keep=("timestamp",))
     tagged = tag_windows(stream, "timestamp", "1 minute", "30 seconds")
     deduped = dedup_by_time(tagged.select("order_status", "timestamp", "window_start"), ["order_status"], "timestamp", None)
-    return drain_to_parquet(deduped, job_dir(spark, "dedup_sliding_copies", work_dir))
+    return drain_to_parquet(deduped, job_dir(spark, "dedup_sliding_copies", work_dir), state_partitions=state_partitions)
 
 
 DEDUP_SLIDING_COPIES_SQL = DECODED_ORDERS_SQL + f"""

@@ -154,7 +154,9 @@ def _status_side(spark: SparkSession, tables_dir: str, status: str) -> DataFrame
     return stream.where(F.col("order_status") == F.lit(status))
 
 
-def _created_approved_join(spark: SparkSession, tables_dir: str, how: str, work: str) -> DataFrame:
+def _created_approved_join(
+    spark: SparkSession, tables_dir: str, how: str, work: str, state_partitions: int | None = None
+) -> DataFrame:
     joined = window_join(
         _status_side(spark, tables_dir, "created"),
         _status_side(spark, tables_dir, "approved"),
@@ -166,12 +168,15 @@ def _created_approved_join(spark: SparkSession, tables_dir: str, how: str, work:
         left_cols={"offset": "left_offset"},
         right_cols={"offset": "right_offset"},
     )
-    return drain_to_parquet(joined, work)
+    return drain_to_parquet(joined, work, state_partitions=state_partitions)
 
 
-def join_streams_inner(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def join_streams_inner(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Created and approved messages of one order in the same ten-minute window."""
-    return _created_approved_join(spark, tables_dir, "inner", job_dir(spark, "join_streams_inner", work_dir))
+    work = job_dir(spark, "join_streams_inner", work_dir)
+    return _created_approved_join(spark, tables_dir, "inner", work, state_partitions)
 
 
 _SIDES_SQL = DECODED_ORDERS_SQL + """
@@ -187,9 +192,12 @@ FROM l JOIN r ON l.order_id = r.order_id AND l.w = r.w
 """
 
 
-def join_streams_left(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def join_streams_left(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """As the inner join, plus created messages left unmatched once their window closed."""
-    return _created_approved_join(spark, tables_dir, "left", job_dir(spark, "join_streams_left", work_dir))
+    work = job_dir(spark, "join_streams_left", work_dir)
+    return _created_approved_join(spark, tables_dir, "left", work, state_partitions)
 
 
 JOIN_STREAMS_LEFT_SQL = _SIDES_SQL + """

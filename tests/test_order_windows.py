@@ -53,3 +53,11 @@ def test_empty_topic_gives_empty_results(spark, tmp_path):
     part.rename(folder / "order_messages.parquet")
     for job in [ow.hourly_status_counts, ow.tumbling_count_update, ow.dedup_instant, orders.orders_route_write]:
         assert job(spark, str(folder)).count() == 0
+
+
+def test_state_partitions_are_sized_per_query(spark, sf_tiny, tmp_path):
+    work = tmp_path / "sized"
+    ow.tumbling_count_append(spark, sf_tiny, work_dir=str(work), state_partitions=3)
+    operator_state = work / "checkpoint" / "state" / "0"
+    assert sorted(p.name for p in operator_state.iterdir() if p.name.isdigit()) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
