@@ -18,6 +18,7 @@ def _messages(spark, values):
 
 
 def test_decoding_rules(spark):
+    # Made-up message values for the test, deliberately broken in places.
     values = [
         b'{"order_id":1,"z":2}',
         b'{"order_id":{"q":1}}',
@@ -38,6 +39,7 @@ def test_decoded_columns(spark):
 
 
 def test_row_text(spark):
+    # A made-up order row.
     df = spark.createDataFrame([("a1", None, 41)], "a string, b string, offset long")
     assert df.select(encode_row_text(["a", "b", "offset"]).alias("v")).first()["v"] == "{a1, null, 41}"
 

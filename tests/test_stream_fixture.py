@@ -15,6 +15,7 @@ from streamforge.operators.joins import window_join
 from streamforge.operators.windows import windowed_count, with_watermark
 from streamforge.streaming.sinks import batch_log_sink, drain, parquet_sink, read_batch_log
 
+# Made-up keys and times for the test, one inner list per micro-batch.
 LEFT = [[("a", "00:10"), ("a", "00:10"), ("b", "00:50")], [("a", "03:10")], [("c", "00:20")], [("d", "00:30"), ("a", "05:10")]]
 RIGHT = [[("a", "00:40")], [("z", "03:40")], [("z", "05:40")]]
 
