@@ -1,5 +1,7 @@
 """Splits, features and models checked against DuckDB, NumPy and brute force."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -172,3 +174,24 @@ def test_categorical_ridge_matches_closed_form(spark, sf_small, tmp_path):
     penalty = houses.REG_PARAM / y.std() * np.diag(x.std(0) ** 2)
     w = np.linalg.solve(xc.T @ xc / len(y) + penalty, xc.T @ yc / len(y))
     assert np.allclose(model.stages[-1].coefficients.toArray(), w, rtol=1e-6)
+
+
+def test_one_row_batches_score_like_the_batch(spark, sf_tiny, tmp_path):
+    work = tmp_path / "single"
+    model, _, test = water.train_classifier(spark, sf_tiny, str(work / "model"))
+    rows = test.orderBy(water.KEY).limit(3)
+    folder = work / "incoming"
+    for i, row in enumerate(rows.collect()):
+        spark.createDataFrame([row], rows.schema).coalesce(1).write.option("header", "true").csv(str(folder / f"part{i}"))
+    landing = work / "landing"
+    landing.mkdir()
+    for i in range(3):
+        src = next(p for p in (folder / f"part{i}").iterdir() if p.name.endswith(".csv"))
+        os.replace(src, landing / f"row{i}.csv")
+        os.utime(landing / f"row{i}.csv", (1_000_000 + i, 1_000_000 + i))
+    got = water.score_water_stream(spark, str(work / "model"), str(landing), rows.schema, str(work / "scores"), 1)
+    expected = {r["sample_id"]: r["probability"] for r in water.scores(model, rows).collect()}
+    result = {r["sample_id"]: r["probability"] for r in got.collect()}
+    assert result and set(result) == set(expected)
+    for k, v in result.items():
+        assert v == pytest.approx(expected[k], rel=1e-9)
