@@ -45,3 +45,32 @@ def dedup_by_window(
     )
     deduped = windowed.dropDuplicates(list(keys) + ["_window"])
     return deduped.select(*keys, *flatten_window("_window"), *extra)
+
+
+def first_per_key(
+    df: DataFrame,
+    keys: list[str],
+    time_col: str,
+    width: str | None = None,
+    slide: str | None = None,
+    delay: str | None = None,
+    carry: list[str] | None = None,
+) -> DataFrame:
+    """De-duplication as an aggregate: one row per ``keys`` and window (or instant).
+
+    Unlike ``dropDuplicates`` it aggregates partially before the shuffle, so a
+    hot key (a status within one window, or a large group of copies) sends one
+    partial row per input split instead of all its rows to one task.  Run it in
+    update mode and keep each key's last emission (or upsert it by key); keys of
+    open windows are emitted too.  Without ``width`` the key is the instant
+    ``time_col`` itself.
+    """
+    extra = [c for c in (carry or []) if c not in keys]
+    watermarked = with_watermark(df, time_col, delay)
+    bucket = window_of(time_col, width, slide).alias("_window") if width else F.col(time_col)
+    picked = watermarked.groupBy(*[F.col(k) for k in keys], bucket).agg(
+        *([F.first(c).alias(c) for c in extra] or [F.count(F.lit(1)).alias("_rows")])
+    )
+    if width:
+        return picked.select(*keys, *flatten_window("_window"), *extra)
+    return picked.select(*keys, time_col, *extra)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamforge.functions.orders import parse_utc_time
-from streamforge.operators.dedup import dedup_by_time, dedup_by_window
+from streamforge.operators.dedup import dedup_by_time, dedup_by_window, first_per_key
 from streamforge.operators.windows import tag_windows, windowed_count, with_watermark, window_of
 from streamforge.plans.common import decoded_order_stream, drain_to_parquet, job_dir, order_stream, order_table
 from streamforge.session import shuffle_partitions
@@ -100,11 +100,12 @@ HAVING window_end <= (SELECT max("timestamp") - INTERVAL 1 MINUTE FROM order_mes
 """
 
 
-def _last_emission(log: DataFrame, key: str) -> DataFrame:
+def _last_emission(log: DataFrame, key: str | list[str]) -> DataFrame:
     """Each key's row from its latest micro-batch."""
-    value_cols = [c for c in log.columns if c not in (key, "batch_id")]
-    latest = log.groupBy(key).agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_row"))
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
+    keys = [key] if isinstance(key, str) else list(key)
+    value_cols = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
 
 
 def _drain_log(result: DataFrame, work: str, output_mode: str, state_partitions: int | None = None) -> DataFrame:
@@ -223,12 +224,25 @@ HAVING window_start + INTERVAL 1 HOUR <= (SELECT max(p) - INTERVAL 1 HOUR FROM p
 
 
 def dedup_instant(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    state_partitions: int | None = None,
+    combine: bool = False,
 ) -> DataFrame:
-    """One message per (status as sent, message time), one-hour watermark."""
+    """One message per (status as sent, message time), one-hour watermark.
+
+    ``combine=True`` aggregates per key before the shuffle (for hot groups of
+    copies) and keeps each key's last update-mode emission.
+    """
     stream = decoded_order_stream(spark, tables_dir, fields=["order_status", "order_id"], keep=("timestamp",))
+    work = job_dir(spark, "dedup_instant", work_dir)
+    if combine:
+        picked = first_per_key(stream, ["order_status"], "timestamp", delay="1 hour", carry=["order_id"])
+        log = _drain_log(picked, work, "update", state_partitions)
+        return _last_emission(log, ["order_status", "timestamp"]).select("order_status", "timestamp", "order_id")
     deduped = dedup_by_time(stream, ["order_status"], "timestamp", "1 hour")
-    return drain_to_parquet(deduped.select("order_status", "timestamp", "order_id"), job_dir(spark, "dedup_instant", work_dir), state_partitions=state_partitions)
+    return drain_to_parquet(deduped.select("order_status", "timestamp", "order_id"), work, state_partitions=state_partitions)
 
 
 DEDUP_INSTANT_SQL = DECODED_ORDERS_SQL + """
@@ -237,12 +251,27 @@ SELECT order_status, "timestamp", any_value(order_id) AS order_id FROM decoded G
 
 
 def dedup_tumbling(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    state_partitions: int | None = None,
+    combine: bool = False,
 ) -> DataFrame:
-    """One message per status per two-minute window, one-minute watermark."""
+    """One message per status per two-minute window, one-minute watermark.
+
+    ``combine=True`` aggregates per key before the shuffle (for a hot status
+    window) and keeps each key's last update-mode emission.
+    """
     stream = decoded_order_stream(spark, tables_dir, fields=["order_status", "order_id"], keep=("timestamp",))
+    work = job_dir(spark, "dedup_tumbling", work_dir)
+    if combine:
+        picked = first_per_key(stream, ["order_status"], "timestamp", "2 minutes", delay="1 minute", carry=["order_id"])
+        log = _drain_log(picked, work, "update", state_partitions)
+        return _last_emission(log, ["order_status", "window_start"]).select(
+            "order_status", "window_start", "window_end", "order_id"
+        )
     deduped = dedup_by_window(stream, ["order_status"], "timestamp", "2 minutes", delay="1 minute", carry=["order_id"])
-    return drain_to_parquet(deduped, job_dir(spark, "dedup_tumbling", work_dir), state_partitions=state_partitions)
+    return drain_to_parquet(deduped, work, state_partitions=state_partitions)
 
 
 DEDUP_TUMBLING_SQL = DECODED_ORDERS_SQL + f"""
@@ -253,12 +282,25 @@ FROM decoded GROUP BY 1, 2, 3
 
 
 def dedup_sliding(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, state_partitions: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    state_partitions: int | None = None,
+    combine: bool = False,
 ) -> DataFrame:
-    """One message per status per sliding one-minute window (30 s slide), two-minute watermark."""
+    """One message per status per sliding one-minute window (30 s slide), two-minute watermark.
+
+    ``combine=True`` aggregates per key before the shuffle and keeps each
+    key's last update-mode emission.
+    """
     stream = decoded_order_stream(spark, tables_dir, fields=["order_status"], keep=("timestamp",))
+    work = job_dir(spark, "dedup_sliding", work_dir)
+    if combine:
+        picked = first_per_key(stream, ["order_status"], "timestamp", "1 minute", "30 seconds", delay="2 minutes")
+        log = _drain_log(picked.drop("_rows"), work, "update", state_partitions)
+        return _last_emission(log, ["order_status", "window_start"]).select("order_status", "window_start", "window_end")
     deduped = dedup_by_window(stream, ["order_status"], "timestamp", "1 minute", slide="30 seconds", delay="2 minutes")
-    return drain_to_parquet(deduped, job_dir(spark, "dedup_sliding", work_dir), state_partitions=state_partitions)
+    return drain_to_parquet(deduped, work, state_partitions=state_partitions)
 
 
 DEDUP_SLIDING_SQL = DECODED_ORDERS_SQL + f"""

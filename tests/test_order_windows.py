@@ -61,3 +61,16 @@ def test_state_partitions_are_sized_per_query(spark, sf_tiny, tmp_path):
     operator_state = work / "checkpoint" / "state" / "0"
     assert sorted(p.name for p in operator_state.iterdir() if p.name.isdigit()) == ["0", "1", "2"]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.mark.parametrize(
+    "job,sql,columns",
+    [
+        (ow.dedup_instant, ow.DEDUP_INSTANT_SQL, ["order_status", "timestamp"]),
+        (ow.dedup_tumbling, ow.DEDUP_TUMBLING_SQL, ["order_status", "window_start", "window_end"]),
+        (ow.dedup_sliding, ow.DEDUP_SLIDING_SQL, None),
+    ],
+    ids=["dedup_instant", "dedup_tumbling", "dedup_sliding"],
+)
+def test_combined_dedup_keeps_the_same_keys(spark, odd_dir, duck_odd, job, sql, columns):
+    assert_same_rows(job(spark, odd_dir, combine=True), duck_odd, sql, columns)
