@@ -52,14 +52,18 @@ def csv_stream(
     schema: T.StructType | str,
     header: bool = True,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream every new CSV file of a folder once, with a declared schema.
 
-    ``max_files_per_trigger`` admits at most that many files per micro-batch.
+    ``max_files_per_trigger`` admits at most that many files per micro-batch;
+    ``max_bytes_per_trigger`` caps the bytes (whole files, at least one).
     """
     reader = spark.readStream.options(**CSV_OPTIONS).option("header", str(header).lower()).schema(_schema(schema))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.csv(path)
 
 

@@ -35,6 +35,7 @@ def message_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to a topic from its earliest retained message.
@@ -43,7 +44,9 @@ def message_stream(
     ``subscribe`` ...) to Spark's Kafka source, starting from ``earliest``;
     ``max_offsets_per_trigger`` caps each micro-batch.  Otherwise ``path`` is a
     landing folder (or one landed file) of Parquet messages; every file is read
-    once, in arrival order, and ``max_files_per_trigger`` paces admission.
+    once, in arrival order, and ``max_files_per_trigger`` or
+    ``max_bytes_per_trigger`` (a soft cap: whole files, at least one) paces
+    admission, so a large backlog drains in bounded micro-batches.
     """
     opts = dict(options or {})
     if fmt == "kafka":
@@ -57,6 +60,8 @@ def message_stream(
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.format(fmt).load(folder)
 
 

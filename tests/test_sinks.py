@@ -56,3 +56,24 @@ def test_route_write_replays_are_idempotent(spark, sf_tiny, tmp_path):
     stored = spark.read.parquet(f"{work}/routes")
     assert stored.count() == sum(first.values())
     assert {r["route"] for r in stored.select("route").distinct().collect()} == set(first)
+
+
+def test_byte_cap_paces_a_landing_folder(spark, tmp_path):
+    from streamforge.sources.messages import ENVELOPE_SCHEMA, message_stream
+
+    # Made-up messages, landed as three files with rising file times.
+    import datetime as dt
+    import os
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(3):
+        rows = [(None, b"{}", "t", 0, 10 * i + j, dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc), 0) for j in range(5)]
+        out = tmp_path / f"stage{i}"
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.parquet(str(out))
+        part = next(p for p in out.iterdir() if p.name.endswith(".parquet"))
+        os.replace(part, landing / f"m{i}.parquet")
+        os.utime(landing / f"m{i}.parquet", (1_000_000 + i, 1_000_000 + i))
+    stream = message_stream(spark, str(landing), max_bytes_per_trigger=1).select("offset")
+    query = drain(memory_sink(stream, "paced_messages"))
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [5, 5, 5]
