@@ -28,6 +28,9 @@ ORDER_FIELDS = [
 
 ORDER_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in ORDER_FIELDS])
 
+# Newer producers also send the sales channel; older ones leave it out.
+ORDER_SCHEMA_WITH_CHANNEL = T.StructType(list(ORDER_SCHEMA.fields) + [T.StructField("channel", T.StringType())])
+
 # Envelope columns kept next to the decoded fields by default.
 ENVELOPE_KEEP = ("partition", "offset", "timestamp")
 
@@ -49,15 +52,16 @@ def decode_orders(
     fields: list[str] | None = None,
     keep: tuple[str, ...] = ENVELOPE_KEEP,
     value_col: str = "value",
+    schema: T.StructType = ORDER_SCHEMA,
 ) -> DataFrame:
     """Decode the JSON value of each message into order fields.
 
     One output row per input row; ``fields`` picks a subset of the declared
-    fields (all eight by default) and ``keep`` lists envelope columns copied
-    through.  Works on streams and tables alike.
+    fields (all of ``schema`` by default) and ``keep`` lists envelope columns
+    copied through.  Works on streams and tables alike.
     """
-    names = fields or ORDER_FIELDS
-    parsed = parse_order(value_col).alias("_order")
+    names = fields or schema.fieldNames()
+    parsed = parse_order(value_col, schema).alias("_order")
     return messages.select(parsed, *keep).select(
         *[F.col(f"_order.{n}").alias(n) for n in names], *keep
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamforge.functions.orders import decode_orders, parse_utc_time
+from streamforge.functions.orders import ORDER_SCHEMA_WITH_CHANNEL, decode_orders, parse_utc_time
 from streamforge.operators.keyed import KeyedTable, latest_per_key
+from streamforge.operators.topic import distinct_messages
 from streamforge.operators.windows import with_watermark
 from streamforge.plans.common import decoded_order_stream, drain_to_parquet, job_dir, order_table
 from streamforge.plans.order_windows import DECODED_ORDERS_SQL
@@ -211,3 +212,33 @@ SELECT order_id,
        round((epoch_us(delivered) - epoch_us(shipped)) / 3600000000.0, 6) AS hours_shipped_to_delivered
 FROM firsts
 """
+
+
+def channel_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retained messages and distinct orders per sales channel and status as sent.
+
+    ``channel`` comes from newer producers' payloads and is null for
+    producers that do not send it; copies of one message count once.
+    """
+    messages = distinct_messages(order_table(spark, tables_dir))
+    decoded = decode_orders(
+        messages, fields=["order_id", "order_status", "channel"], keep=(), schema=ORDER_SCHEMA_WITH_CHANNEL
+    )
+    return decoded.groupBy("channel", "order_status").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_distinct("order_id").alias("orders")
+    )
+
+
+CHANNEL_MESSAGE_COUNTS_SQL = """
+WITH kept AS (
+  SELECT * FROM order_messages QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+), txt AS (
+  SELECT CASE WHEN value IS NULL THEN NULL ELSE try(decode(value)) END AS _t FROM kept
+), obj AS (
+  SELECT CASE WHEN _t IS NOT NULL AND try(json_valid(_t)) AND json_type(_t) = 'OBJECT' THEN _t::JSON END AS _j
+  FROM txt
+)
+SELECT _j->>'$.channel' AS channel, _j->>'$.order_status' AS order_status, count(*) AS messages,
+       count(DISTINCT _j->>'$.order_id') AS orders
+FROM obj GROUP BY 1, 2
+"""

@@ -14,9 +14,10 @@ from tests.conftest import assert_same_rows
         (order_state.order_delivery_delays, order_state.ORDER_DELIVERY_DELAYS_SQL),
         (order_state.delivery_delay_summary, order_state.DELIVERY_DELAY_SUMMARY_SQL),
         (order_state.status_transition_times, order_state.STATUS_TRANSITION_TIMES_SQL),
+        (order_state.channel_message_counts, order_state.CHANNEL_MESSAGE_COUNTS_SQL),
     ],
     ids=["order_status_latest", "customer_daily_activity", "order_delivery_delays", "delivery_delay_summary",
-         "status_transition_times"],
+         "status_transition_times", "channel_message_counts"],
 )
 def test_against_sql(spark, odd_dir, duck_odd, job, sql):
     assert_same_rows(job(spark, odd_dir), duck_odd, sql)
