@@ -50,3 +50,14 @@ def test_latest_row_and_statistics_aggregate_before_the_shuffle(spark, sf_tiny,
     assert "partial_min" in offsets_plan and "partial_max" in offsets_plan
     activity_plan = _plan(order_state.customer_daily_activity(spark, sf_tiny))
     assert "partial_count" in activity_plan
+
+
+def test_decoding_parses_and_reads_only_needed_fields(spark, sf_tiny):
+    from streamforge.functions.orders import decode_orders
+    from streamforge.plans.common import order_table
+
+    df = decode_orders(order_table(spark, sf_tiny), fields=["order_status"], keep=("timestamp",))
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json(StructField(order_status,StringType,true), cast(" in optimized
+    assert "customer_id" not in optimized
+    assert "ReadSchema: struct<value:binary,timestamp:timestamp>" in _plan(df)
