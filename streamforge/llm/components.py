@@ -16,12 +16,24 @@ from pyspark.sql import functions as F
 from streamforge.session import checkpoint_root
 
 
+#: Rows up to which a table of narrow rows is sent to every task instead of shuffled.
+BROADCAST_ROWS = 500_000
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
 
 
+def bounded(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for a broadcast if it has at most ``rows`` rows; otherwise a join with it shuffles both sides.
+
+    For settled tables of a few narrow columns only.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def _stars(links: DataFrame, larger: bool) -> DataFrame:
     """Link the larger (or smaller) neighbours of every node to its smallest neighbour."""
     both = links if not larger else links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamforge.llm.columns import let, split_words
-from streamforge.llm.components import settled
+from streamforge.llm.components import bounded, settled
 
 BLOCKS, BLOCK_BITS, FLIPPED = 4, 16, 3
 RADIUS = BLOCKS * (FLIPPED + 1) - 1
@@ -22,15 +22,6 @@ RADIUS = BLOCKS * (FLIPPED + 1) - 1
 #: Java class of what separates words: ASCII signs and white space.
 _BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-#: Rows up to which a table of narrow rows is sent to every task instead of shuffled.
-BROADCAST_ROWS = 500_000
-
-
-def _bounded(df: DataFrame) -> DataFrame:
-    """``df`` marked for a broadcast if it is counted to be small; otherwise the join shuffles both sides."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _words(text: str) -> Column:
     return split_words(F.lower(F.col(text)), _BREAKS)
 
@@ -97,14 +88,14 @@ def find_benchmark_passages(
     rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where(F.col("doc").isNotNull())
     placed = (
         rows.select("doc", F.posexplode(_shingles(_words("text"), width)).alias("at", "shingle"))
-        .join(_bounded(anchors), "shingle")
+        .join(bounded(anchors), "shingle")
         .select("doc", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "size")
     )
     places = settled(placed.groupBy("doc").agg(F.collect_set(F.struct("start", "size")).alias("places")))
 
     # equal windows, as in copies of one document, are looked up once
     windows = settled(
-        rows.join(_bounded(places), "doc")
+        rows.join(bounded(places), "doc")
         .select("doc", _words("text").alias("words"), "places")
         .select("doc", let(F.col("words"), lambda w: F.transform("places", lambda p: F.struct(
             p["start"].alias("start"), F.slice(w, p["start"] + 1, p["size"]).alias("words")))).alias("windows"))
@@ -135,8 +126,14 @@ def find_benchmark_passages(
         .select("content", "item", _similarity(F.col("shingles"), F.col("item_shingles")).alias("similarity"))
         .where(F.col("similarity") >= least_similarity)
     )
-    found = windows.select("doc", "start", "content").join(_bounded(settled(verified)), "content")
+    found = windows.select("doc", "start", "content").join(bounded(settled(verified)), "content")
     best = F.max(F.struct("similarity", (-F.col("start")).alias("start"))).alias("best")
     return found.groupBy("doc", "item").agg(best).select(
         F.col("doc").alias(key), F.col("item").alias(item_key), (-F.col("best.start")).alias("first_word"), "best.similarity"
     )
+
+
+def drop_leaked(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text holds no passage of ``items``."""
+    leaked = settled(find_benchmark_passages(docs, items, key, text, **options).select(F.col(key).alias("__leaked")).distinct())
+    return docs.join(bounded(leaked), docs[key] == F.col("__leaked"), "left_anti")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamforge.llm.components import connected_components, settled
+from streamforge.llm.components import bounded, connected_components, settled
 from streamforge.llm.text import mixed, slices, word_hashes
 
 BINS, BAND_ROWS = 64, 4
@@ -147,3 +147,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
         F.coalesce(F.col("id") == F.coalesce("component", "id"), F.lit(True)).alias("kept"),
     )
+
+
+def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, unchanged, without near duplicates of a document with a smaller key."""
+    groups = near_duplicate_groups(docs, key, text, width, percent)
+    dropped = settled(groups.where("NOT kept").select(F.col(key).alias("__dropped")).distinct())
+    return docs.join(bounded(dropped), docs[key] == F.col("__dropped"), "left_anti")

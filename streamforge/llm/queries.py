@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from streamforge.llm.decontamination import find_benchmark_passages
 from streamforge.llm.language import identify_language, language_samples
+from streamforge.llm.interpolated_lm import score_texts
 from streamforge.llm.licenses import find_licenses
+from streamforge.llm.line_duplicates import drop_repeated_lines
 from streamforge.llm.near_duplicates import near_duplicate_groups
+from streamforge.llm.page_text import extract_main_text, train_trees
 from streamforge.llm.personal_data import find_personal_data
 from streamforge.llm.pieces import encode_and_decode
 from streamforge.llm.quality import quality_report
@@ -42,6 +45,13 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(table_path(tables_dir, "pages"))
+    found = extract_main_text(pages.withColumn("page", F.struct("page_id", "url")), train_trees(spark), key="page")
+    return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def _joined_labels(labels: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
@@ -62,12 +72,27 @@ def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document under a bigram model of four fifths of them."""
+    held_out = _fold() == 1
+    found = score_texts(_documents(spark, tables_dir), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, with the item and how similar it is."""
     items = spark.read.parquet(table_path(tables_dir, "benchmark"))
     return find_benchmark_passages(_documents(spark, tables_dir), items)
 
 
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document or line has, and how many it lost."""
+    docs = _documents(spark, tables_dir).select("doc_id", "text")
+    lines = lambda text: F.when(F.length(text) > 0, F.size(F.split(text, "\n"))).otherwise(0).cast("long")
+    kept = drop_repeated_lines(docs.withColumn("n_lines", lines(F.col("text"))))
+    return kept.select("doc_id", "text", "n_lines", lines(F.col("text")).alias("n_kept"))
+
+
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     counted = ("email", "ip", "card", "phone")
