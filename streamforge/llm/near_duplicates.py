@@ -6,7 +6,9 @@ a fixed random sequence.  Documents whose signatures agree in a whole band share
 a bucket.  A bucket proposes a star, each member with the bucket's smallest id,
 so pairs grow with the members and not with their square.  Links are confirmed
 on the full shingle sets.  Members that a star did not connect are then compared
-with each other, so that no link between different texts is lost.
+with each other, so that no link between different texts is lost; a parity sketch
+of each set, which can only understate how much two sets differ, rules out most
+of these pairs inside the join.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ _BIN_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
 _BIN_STARTS = np.arange(BINS, dtype=np.uint64) << _BIN_SHIFT
 #: For each range, the ranges it borrows from while they are empty, itself first.
 _DONORS = np.array([[k, *np.delete(row, np.flatnonzero(row == k))] for k, row in enumerate(np.random.default_rng(5).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1))])
+#: Words of 64 bits in a parity sketch.
+SKETCH_WORDS = 8
 _BAND_FACTORS = mixed(np.arange(1, BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 _BAND_SALTS = mixed(np.arange(101, 101 + BINS // BAND_ROWS, dtype=np.uint64))
 
@@ -59,18 +63,30 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return mixed((signature * _BAND_FACTORS).sum(axis=1, dtype=np.uint64) ^ _BAND_SALTS)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit per range of hashes: whether the set has an odd number there.
+
+    Two sketches differ in at most as many bits as their sets have elements that
+    are not in both.
+    """
+    odd = np.bincount((mixed(shingles) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signatures(rows: DataFrame, width: int) -> DataFrame:
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sizes, sets, bands = [], [], []
+            sizes, sets, bands, sketches = [], [], [], []
             for shingles in shingle_sets(batch["text"], width):
                 sizes.append(len(shingles))
                 sets.append(int(mixed(shingles).sum(dtype=np.uint64).astype(np.int64)))
                 bands.append(band_keys(shingles).astype(np.int64) if len(shingles) else None)
-            arrays = [batch["id"], pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(bands, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(arrays, ["id", "size", "set", "bands"])
+                sketches.append(parity_sketch(shingles))
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in (bands, sketches)]
+            arrays = [batch["id"], pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), *lists]
+            yield pa.RecordBatch.from_arrays(arrays, ["id", "size", "set", "bands", "sketch"])
 
-    return rows.mapInArrow(signed, f"id {rows.schema['id'].dataType.simpleString()}, size long, set long, bands array<long>")
+    return rows.mapInArrow(signed, f"id {rows.schema['id'].dataType.simpleString()}, size long, set long, bands array<long>, sketch array<long>")
 
 
 def _sets(rows: DataFrame, width: int) -> DataFrame:
@@ -108,7 +124,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     signed = settled(_signatures(rows, width))
     known = signed.where("size > 0 AND id IS NOT NULL")
     # equal sets are one group from the start, and only their smallest id is compared
-    different = settled(known.groupBy("set", "size").agg(F.min("id").alias("id"), F.any_value("bands").alias("bands")))
+    different = settled(known.groupBy("set", "size").agg(F.min("id").alias("id"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")))
     members = different.select("id", "size", F.explode("bands").alias("bucket"))
     alike = f"100L * least(size, other_size) >= {percent}L * greatest(size, other_size)"
 
@@ -128,12 +144,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     split = settled(
         shared.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
     )
-    left = settled(shared.join(split, "bucket"))
-    right = left.select("bucket", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component"))
+    left = settled(shared.join(split, "bucket").join(different.select("id", "sketch"), "id"))
+    right = left.select("bucket", *[F.col(name).alias(f"other_{name}") for name in ("id", "size", "component", "sketch")])
+    differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    # similar enough means that at most this share of both sizes together is not in both sets
+    possible = differing * (100 + percent) <= (100 - percent) * (F.col("size") + F.col("other_size"))
     across = settled(
-        left.join(right, "bucket").where("component < other_component").where(alike)
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        .join(stars.distinct(), ["a", "b"], "left_anti")
+        left.join(right, "bucket").where("component < other_component").where(alike).where(possible)
+        .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
     )
     if not across.isEmpty():
         more = _confirmed(across, rows, width, percent)
