@@ -38,7 +38,11 @@ def join_static(
     hold a large share of all messages) is split over ``salt_buckets`` tasks:
     each stream row takes one salt from a hash of its columns and every table
     row is repeated once per salt, so each pair still meets exactly once.
+    ``how`` is ``inner`` or ``left``: a join that keeps unmatched table rows would
+    give one per micro-batch and salt.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"a stream joins a table with how='inner' or 'left', not {how!r}")
     rk = right_key or left_key
     same_name = rk == left_key
     limit = broadcast_limit(stream.sparkSession)

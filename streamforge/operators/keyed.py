@@ -84,8 +84,17 @@ class KeyedTable:
             ]
         )
 
+    def _write_time(self, write_id: str) -> int:
+        """When ``write_id`` was first written; a replay keeps that time and so its place among later writes."""
+        folder = f"{self.path}/{WRITE_ID}={write_id}"
+        if exists(self.spark, f"{folder}/_SUCCESS"):
+            first = self.spark.read.schema(self.storage_schema).parquet(folder).agg(F.min(WRITE_SEQ)).first()[0]
+            if first is not None:
+                return int(first)
+        return _write_clock()
+
     def _write(self, rows: DataFrame, write_id: str, truncate: bool, order: list[Column | str] | None) -> None:
-        seq = _write_clock()
+        seq = self._write_time(write_id)
         order = order or ([F.col(v) for v in self.version] if self.version else None)
         if order:
             ranked = rows.withColumn("write_order", F.struct(*[F.col(o) if isinstance(o, str) else o for o in order]))
@@ -138,14 +147,6 @@ class KeyedTable:
         latest = latest_per_key(ordered.select(*self.columns, "_order"), self.key, ["_order"])
         return latest.select(*self.columns)
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one write that supersedes all earlier ones.
-
-        Reads then skip the older writes' files by their ``write_seq``
-        statistics; nothing is deleted.
-        """
-        self._write(self.read(), f"compacted-{_write_clock()}", truncate=True, order=None)
-
 
 def scan_table(spark: SparkSession, path: str, key: list[str] | None = None, schema: T.StructType | None = None) -> DataFrame:
     """Current rows of a keyed table: a table written by ``KeyedTable`` or a plain Parquet export."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamforge.functions.orders import ORDER_SCHEMA_WITH_CHANNEL, decode_orders, parse_utc_time
 from streamforge.operators.keyed import KeyedTable, latest_per_key
-from streamforge.operators.topic import distinct_messages
+from streamforge.operators.topic import MESSAGE_KEY, distinct_messages
 from streamforge.operators.windows import with_watermark
 from streamforge.plans.common import decoded_order_stream, drain_to_parquet, job_dir, order_table
 from streamforge.plans.order_windows import DECODED_ORDERS_SQL
@@ -220,11 +220,11 @@ def channel_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``channel`` comes from newer producers' payloads and is null for
     producers that do not send it; copies of one message count once.
     """
-    messages = distinct_messages(order_table(spark, tables_dir))
     decoded = decode_orders(
-        messages, fields=["order_id", "order_status", "channel"], keep=(), schema=ORDER_SCHEMA_WITH_CHANNEL
+        order_table(spark, tables_dir), fields=["order_id", "order_status", "channel"], keep=tuple(MESSAGE_KEY), schema=ORDER_SCHEMA_WITH_CHANNEL
     )
-    return decoded.groupBy("channel", "order_status").agg(
+    # copies go after decoding, so the shuffle carries three fields and not whole messages
+    return distinct_messages(decoded).groupBy("channel", "order_status").agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("order_id").alias("orders")
     )
 

@@ -140,8 +140,9 @@ def tumbling_count_complete(
     """Messages per one-minute window in complete mode; the last full emission."""
     counts = windowed_count(order_stream(spark, tables_dir), "timestamp", "1 minute", delay="1 minute")
     log = _drain_log(counts, job_dir(spark, "tumbling_count_complete", work_dir), "complete", state_partitions)
-    last = log.agg(F.max("batch_id").alias("batch_id"))
-    return log.join(last, "batch_id").select("window_start", "window_end", "n")
+    # a literal batch id lets the scan read that batch's folder alone
+    last = log.agg(F.max("batch_id")).first()[0]
+    return log.where(F.col("batch_id") == F.lit(last)).select("window_start", "window_end", "n")
 
 
 def sliding_count(
@@ -228,12 +229,13 @@ def dedup_instant(
     tables_dir: str,
     work_dir: str | None = None,
     state_partitions: int | None = None,
-    combine: bool = False,
+    combine: bool = True,
 ) -> DataFrame:
     """One message per (status as sent, message time), one-hour watermark.
 
-    ``combine=True`` aggregates per key before the shuffle (for hot groups of
-    copies) and keeps each key's last update-mode emission.
+    By default rows are combined per key before the shuffle (for hot groups of
+    copies) which keeps each key's last update-mode emission;
+    ``combine=False`` emits a key once, at its first row.
     """
     stream = decoded_order_stream(spark, tables_dir, fields=["order_status", "order_id"], keep=("timestamp",))
     work = job_dir(spark, "dedup_instant", work_dir)
@@ -255,12 +257,13 @@ def dedup_tumbling(
     tables_dir: str,
     work_dir: str | None = None,
     state_partitions: int | None = None,
-    combine: bool = False,
+    combine: bool = True,
 ) -> DataFrame:
     """One message per status per two-minute window, one-minute watermark.
 
-    ``combine=True`` aggregates per key before the shuffle (for a hot status
-    window) and keeps each key's last update-mode emission.
+    By default rows are combined per key before the shuffle (for a hot status
+    window) which keeps each key's last update-mode emission;
+    ``combine=False`` emits a key once, at its first row.
     """
     stream = decoded_order_stream(spark, tables_dir, fields=["order_status", "order_id"], keep=("timestamp",))
     work = job_dir(spark, "dedup_tumbling", work_dir)
@@ -286,12 +289,12 @@ def dedup_sliding(
     tables_dir: str,
     work_dir: str | None = None,
     state_partitions: int | None = None,
-    combine: bool = False,
+    combine: bool = True,
 ) -> DataFrame:
     """One message per status per sliding one-minute window (30 s slide), two-minute watermark.
 
-    ``combine=True`` aggregates per key before the shuffle and keeps each
-    key's last update-mode emission.
+    By default rows are combined per key before the shuffle which keeps each
+    key's last update-mode emission; ``combine=False`` emits a key once, at its first row.
     """
     stream = decoded_order_stream(spark, tables_dir, fields=["order_status"], keep=("timestamp",))
     work = job_dir(spark, "dedup_sliding", work_dir)

@@ -91,14 +91,10 @@ def test_key_filter_passes_the_latest_row_choice(spark, sf_small, tmp_path):
     assert "EqualTo(cid,00)" in plan
 
 
-def test_compaction_keeps_rows_and_prunes_old_writes(spark, sf_small, tmp_path):
-    table = keyed.apply_name_updates(spark, sf_small, str(tmp_path / "compact"))
-    before = sorted(map(tuple, table.read().collect()), key=str)
-    table.compact()
-    assert sorted(map(tuple, table.read().collect()), key=str) == before
-    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    try:
-        plan = table.read()._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.maxMetadataStringLength")
-    assert "GreaterThanOrEqual(write_seq," in plan
+def test_replaying_an_earlier_write_keeps_the_later_one(spark, tmp_path):
+    row = lambda name: spark.createDataFrame([("k", name)], "cid string, full_name string")
+    table = KeyedTable(spark, str(tmp_path / "names"), ["cid"], row("x").schema)
+    table.upsert(row("old"), write_id="a")
+    table.upsert(row("new"), write_id="b")
+    table.upsert(row("old"), write_id="a")
+    assert [tuple(r) for r in table.read().collect()] == [("k", "new")]

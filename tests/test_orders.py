@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from streamforge.operators.joins import join_static
 from streamforge.plans import orders
 from streamforge.plans.order_windows import DECODED_ORDERS_SQL
 from tests.conftest import assert_same_rows
@@ -85,3 +86,9 @@ def test_salted_join_equals_plain_join(spark, odd_dir, duck_odd, tmp_path):
         assert_same_rows(out, duck_odd, orders.JOIN_KEYED_SQL)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_static_join_refuses_types_that_depend_on_the_table_size(spark):
+    one = spark.range(1).withColumnRenamed("id", "k")
+    with pytest.raises(ValueError):
+        join_static(one, one, "k", how="right")
