@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamforge.functions.orders import decode_orders
-from streamforge.operators.windows import with_watermark
 from streamforge.plans.common import job_dir
 from streamforge.sources.messages import message_stream
 from streamforge.streaming.sinks import Trigger, drain, foreach_batch_sink, parquet_sink, read_parquet_folder, write_batch_partition
@@ -57,31 +56,29 @@ def late_row_counts(
 ) -> DataFrame:
     """Rows kept and rows dropped as late under a watermark on message time.
 
-    A row of micro-batch b is late when its time is below the watermark in
-    force for late rows in that batch: the watermark the engine reported for
-    batch b-1, i.e. the largest time of batches up to b-2 minus ``delay``.  Each
-    batch logs its row and late counts under its batch id (a replayed batch
-    rewrites its entry), and the report sums the log.
+    A row of micro-batch b is late when its time is before the largest time of
+    batches up to b-2 minus ``delay``; the first two batches have no late rows.
+    Each batch logs its counts and the largest time so far under its batch id,
+    and the next batch reads that entry.  A stop and restart in the same
+    ``work_dir``, or a replayed batch, therefore changes no count.
     """
     work = job_dir(spark, "late_rows_dropped", work_dir)
     log = f"{work}/batch_counts"
-    stream = with_watermark(message_stream(spark, landing, max_files_per_trigger=files_per_trigger), "timestamp", delay)
-    rows = stream.select("timestamp")
-    handle: dict[str, StreamingQuery] = {}
+    rows = message_stream(spark, landing, max_files_per_trigger=files_per_trigger).select("timestamp")
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        progress = handle["query"].lastProgress if "query" in handle else None
-        watermark = (progress or {}).get("eventTime", {}).get("watermark")
-        late = F.lit(False)
-        if watermark is not None and progress.get("batchId") == batch_id - 1:
-            late = F.col("timestamp") < F.to_timestamp(F.lit(watermark))
+        # largest times in microseconds: up to the previous batch, and up to the one before it
+        before = read_parquet_folder(spark, f"{log}/batch_id={batch_id - 1}", "newest long, newest_before long").first()
+        newest_before, settled = before or (None, None)
+        watermark = F.timestamp_micros(F.lit(settled).cast("long")) - F.expr(f"INTERVAL {delay}")
         counts = batch.agg(
-            F.count(F.lit(1)).alias("rows"), F.sum(F.when(late, 1).otherwise(0)).cast("long").alias("dropped")
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("timestamp") < watermark).alias("dropped"),
+            F.greatest(F.unix_micros(F.max("timestamp")), F.lit(newest_before).cast("long")).alias("newest"),
         )
-        write_batch_partition(counts, log, batch_id)
+        write_batch_partition(counts.withColumn("newest_before", F.lit(newest_before).cast("long")), log, batch_id)
 
     query = foreach_batch_sink(rows, count_batch, f"{work}/checkpoint")
-    handle["query"] = query
     drain(query)
     logged = read_parquet_folder(spark, log, "rows long, dropped long, batch_id long")
     totals = logged.agg(F.sum("rows").alias("rows"), F.sum("dropped").alias("dropped"))

@@ -16,14 +16,27 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from streamforge.functions.stamps import load_stamp
+from streamforge.sources.paths import exists
 from streamforge.streaming.sinks import Trigger, foreach_batch_sink, parquet_sink, read_parquet_folder
 
 PARTITION = "p_date"
 
 
+def _await_next_second() -> None:
+    time.sleep(1.0 - (time.time() % 1.0) + 0.001)
+
+
 def load_batch(df: DataFrame, root: str, stamp: str | None = None) -> str:
-    """Append ``df`` under ``p_date=<stamp>`` (the run's start time by default); return the stamp."""
+    """Append ``df`` under ``p_date=<stamp>`` and return the stamp.
+
+    By default the stamp is the run's start time; a run that would share its
+    second with an earlier load waits for the next one.  A given stamp is used
+    as it is.
+    """
     value = stamp or load_stamp()
+    while not stamp and exists(df.sparkSession, f"{root}/{PARTITION}={value}"):
+        _await_next_second()
+        value = load_stamp()
     df.withColumn(PARTITION, F.lit(value)).write.mode("append").partitionBy(PARTITION).parquet(root)
     return value
 
@@ -65,7 +78,7 @@ def load_stream_per_batch(
             return logged["p_date"]
         stamp = load_stamp()
         while last["stamp"] is not None and stamp <= last["stamp"]:
-            time.sleep(1.0 - (time.time() % 1.0) + 0.001)
+            _await_next_second()
             stamp = load_stamp()
         spark.createDataFrame([(stamp,)], "p_date string").coalesce(1).write.mode("overwrite").parquet(
             f"{stamps_root}/batch_id={batch_id}"

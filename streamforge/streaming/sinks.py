@@ -203,14 +203,21 @@ def publish_table(
     path: str | None = None,
     options: dict[str, str] | None = None,
 ) -> None:
-    """Publish a table's ``key``/``value`` rows as messages on ``topic``."""
+    """Publish a table's ``key``/``value`` rows as messages on ``topic``.
+
+    In a Parquet message folder, offsets go on after the largest one there, so
+    that a position never repeats; publish to one folder from one job at a time.
+    """
     if fmt == "kafka":
         df.write.format("kafka").option("topic", topic).options(**(options or {})).save()
         return
+    last = read_parquet_folder(df.sparkSession, path, "offset long").agg(F.max("offset")).first()[0]
+    # the lower 33 bits of the generated id count the rows of one partition
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     stamped = (
         df.withColumn("topic", F.lit(topic))
         .withColumn("partition", F.spark_partition_id())
-        .withColumn("offset", F.monotonically_increasing_id())
+        .withColumn("offset", place + F.lit(-1 if last is None else last) + 1)
         .withColumn("timestamp", F.current_timestamp())
         .withColumn("timestampType", F.lit(0))
     )

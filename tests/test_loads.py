@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamforge.plans import loads
 from streamforge.sources.files import CATEGORY_SCHEMA
+from streamforge.streaming.loads import load_batch
 
 
 def _land_csv(spark, rows, folder, files):
@@ -130,3 +131,8 @@ def test_per_batch_load_resumes_after_restart(spark, tmp_path):
         os.utime(f"{folder}/later-{name}", (time.time(), time.time()))
     again = loads.category_stream_load_per_batch(spark, folder, work_dir=work)
     assert first == 10 and again.count() == len(ROWS)
+
+
+def test_immediate_loads_get_their_own_stamps(spark, tmp_path):
+    df = spark.createDataFrame(ROWS[:1], CATEGORY_SCHEMA)
+    assert len({load_batch(df, str(tmp_path / "load")) for _ in range(3)}) == 3

@@ -4,7 +4,10 @@ import json
 
 import pyarrow.parquet as pq
 
+from streamforge.operators.topic import distinct_messages
 from streamforge.plans import topic
+from streamforge.sources.messages import message_table
+from streamforge.streaming.sinks import publish_table
 from tests.conftest import assert_same_rows
 
 
@@ -40,3 +43,13 @@ def test_publish_round_trip(spark, odd_dir):
     assert got == expected
     assert {r["topic"] for r in rows} == {"categories_json"}
     assert all(r["key"] is None for r in rows)
+
+
+def test_a_second_publish_gets_new_positions(spark, tmp_path):
+    # Made-up messages.
+    path = str(tmp_path / "topic")
+    for value in ("a", "b"):
+        messages = spark.createDataFrame([(None, bytearray(value, "ascii"))] * 3, "key binary, value binary")
+        publish_table(messages, "notes", path=path)
+    kept = distinct_messages(message_table(spark, path))
+    assert sorted(bytes(r["value"]) for r in kept.collect()) == [b"a"] * 3 + [b"b"] * 3
