@@ -5,8 +5,8 @@ words and word pairs, with their counts, to the groups that sum them over the
 corpus, and gets the sums back in the same order, so a frequent word is one entry
 per slice.  The probability of a word mixes its share after the previous word, its
 share overall and a uniform one.  The weights depend on how frequent the previous
-word is; expectation-maximisation learns them on counts from which the slice at
-hand is deleted.
+word is; expectation-maximisation learns them on training texts, each with
+counts from which that text is deleted.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ def _pair_bytes(pairs: np.ndarray) -> bytes:
 
 def _pairs_from(data: bytes) -> np.ndarray:
     out = np.zeros((len(data) * 8 // PAIR_BITS, 8), np.uint8)
-    out[:, : PAIR_BITS // 8] = np.frombuffer(data, np.uint8).reshape(len(out), -1)
+    out[:, : PAIR_BITS // 8] = np.frombuffer(data, np.uint8).reshape(len(out), PAIR_BITS // 8)
     return out.view(np.uint64).ravel()
 
 
@@ -118,24 +118,30 @@ def _corpus_counts(counted: DataFrame) -> DataFrame:
 def _shares(texts: pa.Array, train: np.ndarray, totals: pa.Table, tokens: int, deleted: bool):
     """Of every token: its count, its previous token's frequency class, its share after that token, and overall.
 
-    ``deleted`` takes the texts' own counts out.
+    ``deleted`` takes each text's own counts out of what its tokens get.
     """
     words, pairs, starts = _tokens(texts)
     totals = totals.sort_by("part")
     own = np.repeat(train.astype(np.float64), np.diff(starts))
+    text = np.repeat(np.arange(len(texts)), np.diff(starts))
     found = []
     for keys, name in ((words, "word_totals"), (pairs, "pair_totals")):
-        different, place, counts = _counted(keys, own)
+        different, place = np.unique(keys, return_inverse=True)
         corpus = _unpack(totals[name].to_pylist())
         if len(corpus) != len(different):
             raise RuntimeError("The texts changed between two readings; write them to a table first.")
-        found.append((corpus - counts if deleted else corpus)[place])
+        count = corpus[place]
+        if deleted:
+            _, within, counts = _counted(text * len(different) + place, own)
+            count -= counts[within]
+        found.append(count)
     of_word, of_pair = found
-    end = of_word[words == END][0]
-    of_context = np.concatenate([[end], of_word[:-1]])
+    of_context = np.roll(of_word, 1)
+    # a text begins after an end, and its own end has the count for it
+    of_context[starts[:-1]] = of_word[starts[1:] - 1]
     after = of_pair / np.maximum(of_context, 1)
     frequency = np.ceil(np.log2(of_context + 1)).astype(np.int64)
-    overall = of_word / max(1, tokens - (int(own.sum()) if deleted else 0))
+    overall = of_word / np.maximum(1, tokens - (np.add.reduceat(own, starts[:-1])[text] if deleted else 0))
     return of_word, frequency, after, overall, starts
 
 
@@ -175,12 +181,11 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     uniform = 1 / (types + 1)
     id_type = rows.schema["id"].dataType.simpleString()
 
-    def sliced(only: set[int] | None) -> DataFrame:
+    def sliced() -> DataFrame:
         def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, batch in _numbered(batches):
-                if only is None or number in only:
-                    column = pa.array([number] * batch.num_rows, pa.int64())
-                    yield pa.RecordBatch.from_arrays([column, *batch.columns], ["slice", "id", "text", "train"])
+                column = pa.array([number] * batch.num_rows, pa.int64())
+                yield pa.RecordBatch.from_arrays([column, *batch.columns], ["slice", "id", "text", "train"])
 
         return rows.mapInArrow(numbered, f"slice long, id {id_type}, text string, train boolean")
 
@@ -197,7 +202,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         return pa.table([*map(pa.array, different.T), pa.array(number)], ["frequency", "after", "overall", "number"])
 
     chosen = [row["slice"] for row in totals.select("slice").distinct().orderBy(F.xxhash64("slice")).limit(WEIGHT_SLICES).collect()]
-    sample = sliced(set(chosen)).groupBy("slice").cogroup(totals.where(F.col("slice").isin(chosen)).groupBy("slice"))
+    sample = sliced().where(F.col("slice").isin(chosen)).groupBy("slice").cogroup(totals.where(F.col("slice").isin(chosen)).groupBy("slice"))
     cells = sample.applyInArrow(held_out_cells, "frequency long, after long, overall long, number long")
     cells = cells.groupBy("frequency", "after", "overall").agg(F.sum("number").alias("number")).collect()
     share = lambda step: 0.0 if step == -1000 else 2 ** (step / 4)
@@ -213,7 +218,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         return pa.table(columns, ["id", "n_tokens", "n_known", "base_score", "score"])
 
     schema = f"id {id_type}, n_tokens long, n_known long, base_score double, score double"
-    found = sliced(None).groupBy("slice").cogroup(totals.groupBy("slice")).applyInArrow(scored, schema)
+    found = sliced().groupBy("slice").cogroup(totals.groupBy("slice")).applyInArrow(scored, schema)
     return found.select(
         F.col("id").alias(key), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

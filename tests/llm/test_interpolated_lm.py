@@ -40,5 +40,7 @@ def test_context_helps_on_held_out_texts(spark):
             text.append((text[-1] * 7 + 3) % 200 if pick.random() < 0.8 else pick.randrange(200))
         texts.append(" ".join(f"w{x}" for x in text))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    held_out = score_texts(docs, F.col("doc_id") % 5 != 0).where("doc_id % 5 = 0").agg(F.sum("score"), F.sum("base_score")).first()
-    assert held_out[0] > 0.7 * held_out[1]
+    # in one partition all texts are one slice
+    for table in (docs, docs.coalesce(1)):
+        held_out = score_texts(table, F.col("doc_id") % 5 != 0).where("doc_id % 5 = 0").agg(F.sum("score"), F.sum("base_score")).first()
+        assert held_out[0] > 0.7 * held_out[1]
