@@ -5,7 +5,7 @@ words and word pairs, with their counts, to the groups that sum them over the
 corpus, and gets the sums back in the same order, so a frequent word is one entry
 per slice.  The probability of a word mixes its share after the previous word, its
 share overall and a uniform one.  The weights depend on how frequent the previous
-word is; expectation-maximisation learns them on training texts, each with
+word is; expectation-maximisation learns them on all training texts, each with
 counts from which that text is deleted.
 """
 
@@ -29,9 +29,6 @@ END = np.uint64(0x5EED_0F_7E87)
 PAIR_BITS = 48
 FREQUENCIES = 40
 
-#: Slices that the mixture weights are learned on.
-WEIGHT_SLICES = 24
-
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All tokens, the pair each forms with the one before, and where each text begins."""
@@ -201,9 +198,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         different, number = np.unique(cells, axis=0, return_counts=True)
         return pa.table([*map(pa.array, different.T), pa.array(number)], ["frequency", "after", "overall", "number"])
 
-    chosen = [row["slice"] for row in totals.select("slice").distinct().orderBy(F.xxhash64("slice")).limit(WEIGHT_SLICES).collect()]
-    sample = sliced().where(F.col("slice").isin(chosen)).groupBy("slice").cogroup(totals.where(F.col("slice").isin(chosen)).groupBy("slice"))
-    cells = sample.applyInArrow(held_out_cells, "frequency long, after long, overall long, number long")
+    cells = sliced().groupBy("slice").cogroup(totals.groupBy("slice")).applyInArrow(held_out_cells, "frequency long, after long, overall long, number long")
     cells = cells.groupBy("frequency", "after", "overall").agg(F.sum("number").alias("number")).collect()
     share = lambda step: 0.0 if step == -1000 else 2 ** (step / 4)
     weights = learn_weights(np.array([(r[0], share(r[1]), share(r[2]), r[3]) for r in cells]).reshape(-1, 4), uniform)

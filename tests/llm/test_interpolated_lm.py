@@ -44,3 +44,12 @@ def test_context_helps_on_held_out_texts(spark):
     for table in (docs, docs.coalesce(1)):
         held_out = score_texts(table, F.col("doc_id") % 5 != 0).where("doc_id % 5 = 0").agg(F.sum("score"), F.sum("base_score")).first()
         assert held_out[0] > 0.7 * held_out[1]
+
+
+def test_weights_are_learned_on_all_slices(spark):
+    """Made-up texts in many slices: the weights are those of the same texts in one slice."""
+    word = lambda n: F.concat(F.lit("w"), F.pmod(F.xxhash64("id", n), F.col("id") + 1))
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(30)), word), " ").alias("text")
+    docs = lambda partitions: spark.range(0, 60, 1, partitions).select(F.col("id").alias("doc_id"), text)
+    score = lambda table: [r.score for r in score_texts(table, F.lit(True)).orderBy("doc_id").collect()]
+    assert score(docs(40)) == pytest.approx(score(docs(1)))
