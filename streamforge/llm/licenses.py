@@ -81,6 +81,23 @@ FORMS = (
     ("(?:{name})", 10, 0.6),
 )
 
+#: Label, a keyword of one word, and a sentence of the license's own text, which need not name it.
+TEXTS = """
+bsd           redistribution redistribution and use in source and binary forms with or without modification are permitted
+bsd-2-clause  reproduce      binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution this software is provided
+bsd-3-clause  endorse        (?:neither the names? of (?:[^ ]+ ){1,20}?nor the names? of (?:[^ ]+ ){1,8}?may|the names? of (?:[^ ]+ ){1,20}?may not) be used to endorse or promote products derived from this software
+bsd-4-clause  advertising    all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+mit           permission     permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+boost-1.0     permission     permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license
+isc           permission     permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted
+postgresql    permission     permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+zlib          misrepresented the origin of this software must not be misrepresented you must not claim that you wrote the original software
+apache-2.0    perpetual      each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license
+gpl-2.0       freedom        the licenses for most software are designed to take away your freedom to share and change it
+gpl-3.0       freedom        the licenses for most software and other practical works are designed to take away your freedom to share and change the works
+unlicense     unencumbered   this is free and unencumbered software released into the public domain
+"""
+
 #: Phrases that are reported wherever their words stand, also inside another detection.
 PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved"))
 
@@ -96,11 +113,14 @@ class Signature:
 
 
 def signatures() -> list[Signature]:
-    """All rules: the fixed phrases, and every license in every form."""
+    """All rules: the fixed phrases, every license in every form, and sentences of license texts."""
     rules = [Signature(f" {words} ", words, label, 0, 0.5, True) for words, label in PHRASES]
     for line in LICENSES.strip().splitlines():
         label, keyword, name = line.split(None, 2)
         rules += [Signature(keyword, form.format(name=name), label, priority, score) for form, priority, score in FORMS]
+    for line in TEXTS.strip().splitlines():
+        label, keyword, sentence = line.split(None, 2)
+        rules.append(Signature(keyword, sentence, label, 45, 1.0))
     return rules
 
 

@@ -49,6 +49,30 @@ def test_known_statements(spark):
     assert len(signatures()) > 200
 
 
+def test_license_texts_without_a_name(spark):
+    """Shortened license texts under made-up copyright lines."""
+    bsd = """
+     * Copyright (c) 2001 A. Nobody
+     * Redistribution and use in source and binary forms, with or without
+     * modification, are permitted provided that the following conditions are met:
+     * 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+     * following disclaimer in the documentation and/or other materials provided with the distribution.
+    """
+    texts = {
+        bsd: {"bsd"},
+        bsd + " * THIS SOFTWARE IS PROVIDED BY THE AUTHOR ``AS IS''": {"bsd", "bsd-2-clause"},
+        bsd + " * 3. Neither the name of Nobody Inc. nor the names of its\n * contributors may be used to endorse or promote products derived from\n * this software": {"bsd", "bsd-3-clause"},
+        "# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files (the \"Software\")": {"mit"},
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": {"isc"},
+        "The origin of this software must not be misrepresented; you must not claim that you wrote the original software.": {"zlib"},
+        "This is free and unencumbered software released into the public domain.": {"unlicense"},
+        "Permission is hereby granted to enter; redistribution of seats is permitted": set(),
+    }
+    found = _found(spark, list(texts))
+    for i, (text, labels) in enumerate(texts.items()):
+        assert {x.label for x in found[i].licenses} == labels, text
+
+
 def test_extra_columns_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "mit license", 1), (2, None, 2)], "doc_id long, text string, licenses int")
     assert sorted(len(r.licenses) for r in find_licenses(docs).collect()) == [0, 1]
