@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamforge.llm.decontamination import find_benchmark_passages
+from streamforge.llm.fill_in_middle import fill_in_middle, restored_text
 from streamforge.llm.language import identify_language, language_samples
 from streamforge.llm.interpolated_lm import score_texts
 from streamforge.llm.licenses import find_licenses
@@ -17,6 +18,8 @@ from streamforge.llm.page_text import extract_main_text, train_trees
 from streamforge.llm.personal_data import find_personal_data
 from streamforge.llm.pieces import encode_and_decode
 from streamforge.llm.quality import quality_report
+from streamforge.llm.source_terms import compare_sources
+from streamforge.llm.toxicity import learn_toxicity, score_toxicity
 from streamforge.session import table_path
 
 
@@ -128,3 +131,25 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     samples = language_samples(docs.where(~F.col("held_out")))
     found = identify_language(docs, samples)
     return found.select("doc_id", (_fold() == 0).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut and rearranged, and digests of the result and of the text restored from it."""
+    made = fill_in_middle(_documents(spark, tables_dir))
+    return made.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of four fifths of them."""
+    docs = _documents(spark, tables_dir)
+    labels = spark.read.parquet(table_path(tables_dir, "labels")).where(_fold() != 0)
+    scored = score_toxicity(docs, learn_toxicity(docs, labels))
+    return scored.select("doc_id", (_fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the wording of every source differs from that of other sources and of its language."""
+    return compare_sources(_documents(spark, tables_dir))
