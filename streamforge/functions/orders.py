@@ -4,8 +4,8 @@ An order message is one JSON object whose eight fields are all text.  Decoding
 uses the declared schema, never an inferred one: field names match exactly and
 case-sensitively, missing or JSON-null fields are null, extra fields are
 ignored, and a non-string JSON value is kept as its JSON text.  A value that is
-not one JSON object (truncated, random bytes, empty) or a null value decodes to
-eight nulls.
+not one JSON object (truncated, random bytes, empty, with text after the object)
+or a null value decodes to eight nulls.
 """
 
 from __future__ import annotations
@@ -42,9 +42,16 @@ def value_text(value: Column | str = "value") -> Column:
 
 
 def parse_order(value: Column | str = "value", schema: T.StructType = ORDER_SCHEMA) -> Column:
-    """The message value parsed by ``schema`` as a struct column."""
-    col = F.col(value) if isinstance(value, str) else value
-    return F.from_json(col.cast("string"), schema)
+    """The message value parsed by ``schema`` as a struct column, null unless it is one JSON object.
+
+    Spark's parser stops after the first object.  So the value is parsed as the
+    first of two elements of an array: text after the object breaks the array or
+    adds elements.  Single-quoted names and texts are not JSON.
+    """
+    col = (F.col(value) if isinstance(value, str) else value).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), col, F.lit(",null]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    closed = F.rtrim(col, F.lit(" \t\r\n")).endswith("}")
+    return F.when(closed & (F.size(elements) == 2), F.get(elements, F.lit(0)))
 
 
 def decode_orders(
@@ -61,7 +68,8 @@ def decode_orders(
     copied through.  Works on streams and tables alike.
     """
     names = fields or schema.fieldNames()
-    parsed = parse_order(value_col, schema).alias("_order")
+    # only the fields asked for are parsed
+    parsed = parse_order(value_col, T.StructType([schema[name] for name in names])).alias("_order")
     return messages.select(parsed, *keep).select(
         *[F.col(f"_order.{n}").alias(n) for n in names], *keep
     )
@@ -81,6 +89,11 @@ def encode_row_text(columns: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in columns]).cast("string")
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC day of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
+
+
 def parse_utc_time(text: Column | str) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-ddTHH:mm:ss.ffffffZ`` as UTC.
 

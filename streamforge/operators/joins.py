@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import functools
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamforge.operators.windows import with_watermark, window_of
@@ -22,6 +25,19 @@ def broadcast_limit(spark) -> int:
     return int(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(text))
 
 
+def frequent_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
+    """The values of ``key`` that hold at least ``share`` of the rows of a bounded table: 1 / ``share`` at most."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return [row[0] for row in counts.where(F.col("_rows") >= F.lit(share * df.count())).collect()]
+
+
+def _copied(static: DataFrame, key: str, hot: list | None, salt_buckets: int) -> DataFrame:
+    """``static`` with ``_salt``: one row per salt for the keys in ``hot`` (for all if it is None), one row for others."""
+    every = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+    salts = every if hot is None else F.when(F.col(key).isin(hot), every).otherwise(F.array(F.lit(0)))
+    return static.withColumn("_salt", F.explode(salts))
+
+
 def join_static(
     stream: DataFrame,
     static: DataFrame,
@@ -29,37 +45,37 @@ def join_static(
     right_key: str | None = None,
     how: str = "inner",
     salt_buckets: int = 32,
+    hot_keys: Callable[[], list] | None = None,
 ) -> DataFrame:
     """Stateless join of every micro-batch to a bounded table on one key.
 
     Repeated keys on either side multiply rows.  When the table's estimated
-    size is within the session's broadcast threshold it is broadcast; beyond
-    it the join shuffles, and a hot key on the stream side (one customer may
-    hold a large share of all messages) is split over ``salt_buckets`` tasks:
-    each stream row takes one salt from a hash of its columns and every table
-    row is repeated once per salt, so each pair still meets exactly once.
+    size is within the session's broadcast threshold it is broadcast.  Beyond it
+    the join shuffles, and a hot key on the stream side (one customer may hold a
+    large share of all messages) is split over ``salt_buckets`` tasks: each of its
+    stream rows takes one salt from a hash of its columns and its table rows are
+    repeated once per salt, so each pair still meets exactly once.  ``hot_keys``
+    tells which keys these are and is only asked when the join shuffles; without
+    it every key counts as hot, and the whole table is repeated.
     ``how`` is ``inner`` or ``left``: a join that keeps unmatched table rows would
     give one per micro-batch and salt.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a stream joins a table with how='inner' or 'left', not {how!r}")
     rk = right_key or left_key
-    same_name = rk == left_key
     limit = broadcast_limit(stream.sparkSession)
     if limit >= 0 and estimated_size(static) <= limit:
-        if same_name:
-            return stream.join(F.broadcast(static), left_key, how)
-        return stream.join(F.broadcast(static), stream[left_key] == static[rk], how)
-    salted_stream = stream.withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in stream.columns]), F.lit(salt_buckets)).cast("int")
-    )
-    salted_static = static.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    if same_name:
-        joined = salted_stream.join(salted_static, [left_key, "_salt"], how)
+        right, keys = F.broadcast(static), {left_key: rk}
     else:
-        cond = (salted_stream[left_key] == salted_static[rk]) & (salted_stream["_salt"] == salted_static["_salt"])
-        joined = salted_stream.join(salted_static, cond, how).drop(salted_static["_salt"])
-    return joined.drop("_salt")
+        hot = hot_keys() if hot_keys else None
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in stream.columns]), F.lit(salt_buckets)).cast("int")
+        stream = stream.withColumn("_salt", salt if hot is None else F.when(F.col(left_key).isin(hot), salt).otherwise(F.lit(0)))
+        right, keys = _copied(static, rk, hot, salt_buckets), {left_key: rk, "_salt": "_salt"}
+    if rk == left_key:
+        return stream.join(right, list(keys), how).drop("_salt")
+    matches = functools.reduce(lambda a, b: a & b, [stream[a] == right[b] for a, b in keys.items()])
+    joined = stream.join(right, matches, how)
+    return joined.drop(stream["_salt"], right["_salt"]) if "_salt" in keys else joined
 
 
 def window_join(

@@ -2,7 +2,7 @@
 
 A keyed table is a folder of writes.  Every write lands in its own
 ``write_id=<id>`` folder and stamps its rows with ``write_seq``, the write's
-position in time.  Reading keeps, per key, the row of the latest write; inside
+position in time, noted beside the data under ``_write_times``.  Reading keeps, per key, the row of the latest write; inside
 one write, the caller's ``order`` columns decide (last write wins).  Rewriting a
 ``write_id`` replaces that folder, so a replayed batch changes nothing.  An
 overwrite is a write that carries a truncation marker: reads ignore every
@@ -16,14 +16,13 @@ applied to ``read`` is pushed below the aggregate into the Parquet scan.
 
 from __future__ import annotations
 
-import hashlib
 import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamforge.sources.paths import exists
+from streamforge.sources.paths import exists, write_once
 
 WRITE_ID = "write_id"
 WRITE_SEQ = "write_seq"
@@ -44,12 +43,6 @@ def _write_clock() -> int:
     return time.time_ns() // 1000
 
 
-def stream_write_id(checkpoint: str, batch_id: int) -> str:
-    """Write id of one micro-batch of one stream (its checkpoint names the stream)."""
-    digest = hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"stream-{digest}-batch-{batch_id:012d}"
-
-
 class KeyedTable:
     """A Parquet keyed table at ``path`` with key columns ``key``.
 
@@ -85,13 +78,11 @@ class KeyedTable:
         )
 
     def _write_time(self, write_id: str) -> int:
-        """When ``write_id`` was first written; a replay keeps that time and so its place among later writes."""
-        folder = f"{self.path}/{WRITE_ID}={write_id}"
-        if exists(self.spark, f"{folder}/_SUCCESS"):
-            first = self.spark.read.schema(self.storage_schema).parquet(folder).agg(F.min(WRITE_SEQ)).first()[0]
-            if first is not None:
-                return int(first)
-        return _write_clock()
+        """When ``write_id`` was first written; a replay keeps that time and so its place among later writes.
+
+        The time is kept outside the write's folder, which a replay replaces.
+        """
+        return int(write_once(self.spark, f"{self.path}/_write_times/{write_id}", str(_write_clock())))
 
     def _write(self, rows: DataFrame, write_id: str, truncate: bool, order: list[Column | str] | None) -> None:
         seq = self._write_time(write_id)

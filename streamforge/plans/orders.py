@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamforge.functions.orders import ORDER_FIELDS, decode_orders, encode_json, encode_row_text
 from streamforge.functions.stamps import random_score
+from streamforge.operators.joins import frequent_keys, window_join
 from streamforge.operators.joins import join_static as stream_static_join
-from streamforge.operators.joins import window_join
-from streamforge.operators.keyed import KeyedTable, stream_write_id
+from streamforge.operators.keyed import KeyedTable
 from streamforge.operators.routing import delivery_route
 from streamforge.plans.common import decoded_order_stream, drain_to_parquet, job_dir, order_table
 from streamforge.plans.keyed import customers
@@ -17,10 +20,12 @@ from streamforge.plans.order_windows import DECODED_ORDERS_SQL
 from streamforge.session import table_path
 from streamforge.streaming.sinks import (
     Trigger,
+    answers_while_fed,
     drain,
     foreach_batch_sink,
     read_parquet_folder,
     refresh_table_view,
+    stream_write_id,
     table_view_sink,
     topic_sink,
     write_batch_partition,
@@ -28,6 +33,14 @@ from streamforge.streaming.sinks import (
 
 SNAPSHOT = "order_snapshot"
 
+#: Bytes of messages that a micro-batch holds at most where it is kept for several outputs.
+CACHED_BATCH_BYTES = 4 << 30
+
+
+def _frequent(spark: SparkSession, tables_dir: str, field: str):
+    """The most frequent values of an order field, found when a join asks for them."""
+    return lambda: frequent_keys(decode_orders(order_table(spark, tables_dir), fields=[field], keep=()), field)
+
 
 def orders_decode(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The order topic streamed from its earliest message, decoded by the declared schema."""
@@ -72,7 +85,7 @@ def join_static(spark: SparkSession, tables_dir: str, work_dir: str | None = Non
     stream = decoded_order_stream(spark, tables_dir, fields=["order_id"], keep=("offset",))
     stream = stream.withColumn("receive_time", F.current_timestamp())
     snapshot = spark.read.parquet(table_path(tables_dir, SNAPSHOT)).select("order_id", "order_status")
-    joined = stream_static_join(stream, snapshot, "order_id")
+    joined = stream_static_join(stream, snapshot, "order_id", hot_keys=_frequent(spark, tables_dir, "order_id"))
     return drain_to_parquet(joined.select("order_id", "offset", "order_status", "receive_time"), job_dir(spark, "join_static", work_dir))
 
 
@@ -85,7 +98,7 @@ def enriched_orders(spark: SparkSession, tables_dir: str, **source_options) -> D
     """Order stream enriched with customer names; orders of unknown customers drop out."""
     stream = decoded_order_stream(spark, tables_dir, fields=["order_id", "customer_id"], keep=(), **source_options)
     names = customers(spark, tables_dir).select("cid", "full_name")
-    joined = stream_static_join(stream, names, "customer_id", "cid")
+    joined = stream_static_join(stream, names, "customer_id", "cid", hot_keys=_frequent(spark, tables_dir, "customer_id"))
     return joined.select(F.col("order_id").alias("oid"), "cid", "full_name")
 
 
@@ -216,13 +229,13 @@ def _published(spark: SparkSession, tables_dir: str, value, work: str) -> DataFr
     messages = stream.select(
         F.lit(None).cast("binary").alias("key"),
         value.cast("binary").alias("value"),
-        F.col("partition"),
+        F.col("partition").alias("src_partition"),
         F.col("offset").alias("src_offset"),
     )
     topic_path = f"{work}/topic"
     drain(topic_sink(messages, "orders_out", f"{work}/checkpoint", path=topic_path))
     written = read_parquet_folder(spark, topic_path, messages.schema)
-    return written.select("partition", "src_offset", "key", F.col("value").cast("string").alias("value"))
+    return written.select(F.col("src_partition").alias("partition"), "src_offset", "key", F.col("value").cast("string").alias("value"))
 
 
 def orders_encode_json(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -245,31 +258,51 @@ FROM decoded
 
 
 def orders_memory_sql(
-    spark: SparkSession, tables_dir: str, view: str = "orders_stream", work_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    view: str = "orders_stream",
+    work_dir: str | None = None,
+    on_answer: Callable[[DataFrame], None] | None = None,
+    trigger: Trigger = None,
+    **source_options,
 ) -> DataFrame:
-    """Decoded orders fed to a named table; SQL selects the delivered ones, stamped with the query time."""
+    """Decoded orders fed to a named table; SQL selects the delivered ones, stamped with the query time.
+
+    The table is queried while it is fed: after each micro-batch ``on_answer`` gets
+    the orders committed so far.  The result holds all of them.
+    """
     work = job_dir(spark, "orders_memory_sql", work_dir)
-    stream = decoded_order_stream(spark, tables_dir, fields=["order_id", "customer_id", "order_status"], keep=("offset",))
-    drain(table_view_sink(stream, view, f"{work}/table", f"{work}/checkpoint"))
-    refresh_table_view(spark, view, f"{work}/table", stream.schema)
-    return spark.sql(
-        f"SELECT order_id, customer_id, order_status, `offset`, current_timestamp() AS query_time "
-        f"FROM {view} WHERE order_status = 'delivered'"
+    stream = decoded_order_stream(
+        spark, tables_dir, fields=["order_id", "customer_id", "order_status"], keep=("offset",), **source_options
     )
 
+    def delivered() -> DataFrame:
+        refresh_table_view(spark, view, f"{work}/table", stream.schema)
+        return spark.sql(
+            f"SELECT order_id, customer_id, order_status, `offset`, current_timestamp() AS query_time "
+            f"FROM {view} WHERE order_status = 'delivered'"
+        )
+
+    query = table_view_sink(stream, view, f"{work}/table", f"{work}/checkpoint", trigger=trigger)
+    for answer in answers_while_fed(query, delivered, every=0.2):
+        if on_answer:
+            on_answer(answer)
+    return answer
+
 
 ORDERS_MEMORY_SQL_SQL = DECODED_ORDERS_SQL + """
 SELECT order_id, customer_id, order_status, "offset" FROM decoded WHERE order_status = 'delivered'
 """
 
 
-def _routed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stream = decoded_order_stream(spark, tables_dir, fields=["order_id", "order_status"], keep=("partition", "offset"))
+def _routed_stream(spark: SparkSession, tables_dir: str, **source_options) -> DataFrame:
+    options = source_options or {"max_bytes_per_trigger": CACHED_BATCH_BYTES}
+    stream = decoded_order_stream(spark, tables_dir, fields=["order_id", "order_status"], keep=("partition", "offset"), **options)
     return stream.withColumn("route", delivery_route("order_status"))
 
 
 def orders_route_preview(
-    spark: SparkSession, tables_dir: str, show_rows: int = 20, work_dir: str | None = None
+    spark: SparkSession, tables_dir: str, show_rows: int = 20, work_dir: str | None = None, **source_options
 ) -> DataFrame:
     """Per micro-batch, show undelivered then delivered orders from one cached reading.
 
@@ -288,7 +321,7 @@ def orders_route_preview(
         finally:
             batch.unpersist()
 
-    drain(foreach_batch_sink(_routed_stream(spark, tables_dir), preview, f"{work}/checkpoint"))
+    drain(foreach_batch_sink(_routed_stream(spark, tables_dir, **source_options), preview, f"{work}/checkpoint"))
     schema = "order_id string, order_status string, route string, batch_id long"
     return read_parquet_folder(spark, out, schema).select("order_id", "order_status", "route")
 
@@ -300,7 +333,25 @@ SELECT order_id, order_status, {_ROUTE_SQL} AS route FROM decoded
 """
 
 
-def orders_route_write(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def write_routes(batch: DataFrame, batch_id: int, work: str) -> None:
+    """Write one routed micro-batch by route, and its rows per route; a repeated batch id replaces both."""
+    batch.persist()
+    try:
+        tagged = batch.select("order_id", "order_status", "partition", "offset", "route").withColumn(
+            "batch_id", F.lit(batch_id).cast("long")
+        )
+        (
+            tagged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("route", "batch_id")
+            .parquet(f"{work}/routes")
+        )
+        write_batch_partition(batch.groupBy("route").agg(F.count(F.lit(1)).alias("n")), f"{work}/route_counts", batch_id)
+    finally:
+        batch.unpersist()
+
+
+def orders_route_write(spark: SparkSession, tables_dir: str, work_dir: str | None = None, **source_options) -> DataFrame:
     """Route each micro-batch into delivered / not_delivered / unmatched folders and count each.
 
     One partitioned write per batch lands every route in its own folder
@@ -309,26 +360,9 @@ def orders_route_write(spark: SparkSession, tables_dir: str, work_dir: str | Non
     same way and summed at the end.
     """
     work = job_dir(spark, "orders_route_write", work_dir)
-    routes, counts = f"{work}/routes", f"{work}/route_counts"
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            tagged = batch.select("order_id", "order_status", "partition", "offset", "route").withColumn(
-                "batch_id", F.lit(batch_id).cast("long")
-            )
-            (
-                tagged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("route", "batch_id")
-                .parquet(routes)
-            )
-            write_batch_partition(batch.groupBy("route").agg(F.count(F.lit(1)).alias("n")), counts, batch_id)
-        finally:
-            batch.unpersist()
-
-    drain(foreach_batch_sink(_routed_stream(spark, tables_dir), route, f"{work}/checkpoint"))
-    logged = read_parquet_folder(spark, counts, "route string, n long, batch_id long")
+    write = functools.partial(write_routes, work=work)
+    drain(foreach_batch_sink(_routed_stream(spark, tables_dir, **source_options), write, f"{work}/checkpoint"))
+    logged = read_parquet_folder(spark, f"{work}/route_counts", "route string, n long, batch_id long")
     return logged.groupBy("route").agg(F.sum("n").alias("n"))
 
 

@@ -18,11 +18,11 @@ from streamforge.ml.features import (
 )
 from streamforge.ml.metrics import balanced_accuracy, roc_auc
 from streamforge.ml.split import train_test
-from streamforge.operators.keyed import KeyedTable, stream_write_id
+from streamforge.operators.keyed import KeyedTable
 from streamforge.plans.common import job_dir
 from streamforge.session import table_path
 from streamforge.sources.files import csv_stream
-from streamforge.streaming.sinks import drain, foreach_batch_sink
+from streamforge.streaming.sinks import drain, foreach_batch_sink, stream_write_id
 
 WATER = "water_samples"
 KEY = "sample_id"

@@ -82,4 +82,5 @@ def message_table(
             .options(**opts)
             .load()
         )
-    return spark.read.schema(ENVELOPE_SCHEMA).options(**opts).format(fmt).load(path)
+    # a topic written by ``write_messages`` has one folder per write, whose name is no message column
+    return spark.read.schema(ENVELOPE_SCHEMA).options(**opts).format(fmt).load(path).select(*ENVELOPE_SCHEMA.fieldNames())

@@ -22,6 +22,35 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def write_once(spark: SparkSession, path: str, text: str) -> str:
+    """What the small file ``path`` holds; ``text`` is written if there is none yet.
+
+    A job that is repeated after a failure so finds what its first run settled on.
+    """
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        source = fs.open(hpath)
+        try:
+            found = bytes(source.readAllBytes()).decode("utf-8")
+        finally:
+            source.close()
+        # a run that stopped between creating and filling the file left it empty
+        if found:
+            return found
+    target = fs.create(hpath, True)
+    try:
+        target.write(bytearray(text, "utf-8"))
+    finally:
+        target.close()
+    return text
+
+
+def entries(spark: SparkSession, path: str) -> int:
+    """How many files and folders ``path`` holds; 0 if it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    return len(fs.listStatus(hpath)) if fs.exists(hpath) else 0
+
+
 def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """Folder to stream from, and a file-name filter when ``path`` is one file.
 

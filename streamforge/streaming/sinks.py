@@ -9,12 +9,16 @@ then stop.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from streamforge.sources.paths import entries, exists, write_once
+
 Trigger = str | dict | None
 
 
@@ -110,8 +114,6 @@ def table_view_sink(
 
 def refresh_table_view(spark: SparkSession, name: str, path: str, schema) -> None:
     """(Re)define the view ``name`` over the files a sink folder has committed."""
-    from streamforge.sources.paths import exists
-
     if exists(spark, path):
         view = spark.read.schema(schema).parquet(path)
     else:
@@ -119,6 +121,28 @@ def refresh_table_view(spark: SparkSession, name: str, path: str, schema) -> Non
     view.createOrReplaceTempView(name)
 
 
+def answers_while_fed(query: StreamingQuery, ask: Callable[[], DataFrame], every: float = 1.0) -> Iterator[DataFrame]:
+    """``ask()`` after each newly committed batch of a running stream, and once more when it has ended.
+
+    ``every`` is how often, in seconds, the stream is looked at.  An error of the
+    stream is raised here.
+    """
+    seen = None
+    while not query.awaitTermination(every):
+        progress = query.lastProgress
+        if progress is not None and progress["batchId"] != seen:
+            seen = progress["batchId"]
+            yield ask()
+    drain(query)
+    yield ask()
+
+
+def stream_write_id(checkpoint: str, batch_id: int) -> str:
+    """Write id of one micro-batch of one stream (its checkpoint names the stream)."""
+    digest = hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"stream-{digest}-batch-{batch_id:012d}"
+
+
 def foreach_batch_sink(
     df: DataFrame,
     fn: Callable[[DataFrame, int], None],
@@ -157,8 +181,6 @@ def batch_log_sink(
 
 def read_parquet_folder(spark: SparkSession, path: str, schema) -> DataFrame:
     """A sink folder read with ``schema``; empty when the stream never wrote a batch."""
-    from streamforge.sources.paths import exists
-
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
@@ -172,6 +194,28 @@ def read_batch_log(spark: SparkSession, path: str, schema) -> DataFrame:
     return read_parquet_folder(spark, path, full)
 
 
+def write_messages(df: DataFrame, topic: str, path: str, write_id: str) -> None:
+    """Append ``key``/``value`` rows as messages to the Parquet message folder ``path``.
+
+    Every write has a number, and the offsets of its messages begin above those of
+    all earlier writes, so no position is ever used twice.  A write that is repeated
+    under its ``write_id`` keeps its number and replaces what it wrote before.
+    Further columns of ``df`` are stored too.  One job publishes to a folder at a time.
+    """
+    numbers = f"{path}/_write_numbers"
+    number = int(write_once(df.sparkSession, f"{numbers}/{write_id}", str(entries(df.sparkSession, numbers))))
+    # the lower 33 bits of the generated id count the rows of one partition
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    stamped = (
+        df.withColumn("topic", F.lit(topic))
+        .withColumn("partition", F.spark_partition_id())
+        .withColumn("offset", place + F.lit(number << 33))
+        .withColumn("timestamp", F.current_timestamp())
+        .withColumn("timestampType", F.lit(0))
+    )
+    stamped.write.mode("overwrite").parquet(f"{path}/write_id={write_id}")
+
+
 def topic_sink(
     df: DataFrame,
     topic: str,
@@ -185,15 +229,18 @@ def topic_sink(
 
     With ``fmt="kafka"`` the rows go to Spark's Kafka sink with ``topic`` set
     and ``options`` passed through.  Otherwise ``path`` is a Parquet message
-    folder: each row is stored with the topic name and publish time, next to
-    any further columns of ``df``.
+    folder: each micro-batch is one write of ``write_messages``, which a restart
+    repeats in place.
     """
     if fmt == "kafka":
         writer = df.writeStream.format("kafka").option("topic", topic).options(**(options or {}))
         writer = writer.option("checkpointLocation", checkpoint)
         return with_trigger(writer, trigger).start()
-    stamped = df.withColumn("topic", F.lit(topic)).withColumn("timestamp", F.current_timestamp())
-    return parquet_sink(stamped, path, checkpoint, trigger=trigger)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_messages(batch, topic, path, stream_write_id(checkpoint, batch_id))
+
+    return foreach_batch_sink(df, publish, checkpoint, trigger=trigger)
 
 
 def publish_table(
@@ -203,22 +250,8 @@ def publish_table(
     path: str | None = None,
     options: dict[str, str] | None = None,
 ) -> None:
-    """Publish a table's ``key``/``value`` rows as messages on ``topic``.
-
-    In a Parquet message folder, offsets go on after the largest one there, so
-    that a position never repeats; publish to one folder from one job at a time.
-    """
+    """Publish a table's ``key``/``value`` rows as messages on ``topic``; see ``write_messages`` for their positions."""
     if fmt == "kafka":
         df.write.format("kafka").option("topic", topic).options(**(options or {})).save()
         return
-    last = read_parquet_folder(df.sparkSession, path, "offset long").agg(F.max("offset")).first()[0]
-    # the lower 33 bits of the generated id count the rows of one partition
-    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    stamped = (
-        df.withColumn("topic", F.lit(topic))
-        .withColumn("partition", F.spark_partition_id())
-        .withColumn("offset", place + F.lit(-1 if last is None else last) + 1)
-        .withColumn("timestamp", F.current_timestamp())
-        .withColumn("timestampType", F.lit(0))
-    )
-    stamped.write.mode("append").parquet(path)
+    write_messages(df, topic, path, f"table-{uuid.uuid4().hex}")

@@ -28,9 +28,17 @@ def test_decoding_rules(spark):
         None,
         b"\xff\xfe\x00",
         b'{"order_id":" A1 ","order_status":null}',
+        b' {"order_id":"x"}\r\n',
+        b'{"order_id":"x"} junk',
+        b'{"order_id":"x"}{"order_id":"y"}',
+        b'{"order_id":"x"},{"order_id":"y"}',
+        b'{"order_id":"x"}]',
+        b'{"order_id":"x"}],[{"order_id":"y"}',
+        b'[{"order_id":"x"}]',
+        b"{'order_id':'x'}",
     ]
     got = [r["order_id"] for r in decode_orders(_messages(spark, values)).orderBy("offset").collect()]
-    assert got == ["1", '{"q":1}', None, None, None, None, None, " A1 "]
+    assert got == ["1", '{"q":1}', None, None, None, None, None, " A1 ", "x"] + [None] * 7
 
 
 def test_decoded_columns(spark):

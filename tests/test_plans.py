@@ -58,6 +58,6 @@ def test_decoding_parses_and_reads_only_needed_fields(spark, sf_tiny):
 
     df = decode_orders(order_table(spark, sf_tiny), fields=["order_status"], keep=("timestamp",))
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "from_json(StructField(order_status,StringType,true), cast(" in optimized
+    assert "from_json(ArrayType(StructType(StructField(order_status,StringType,true)),true)" in optimized
     assert "customer_id" not in optimized
     assert "ReadSchema: struct<value:binary,timestamp:timestamp>" in _plan(df)
