@@ -44,12 +44,27 @@ def _counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return different, place, np.bincount(place, weights=counts, minlength=len(different)).astype(np.int64)
 
 
-def _pack(counts: np.ndarray) -> bytes:
-    return zstandard.compress(counts.astype(np.uint32).tobytes(), 1)
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers of 64 bits, all first bytes together, then all second ones: the many zeros take no room."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack_one(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
 
 
 def _unpack(packed: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(map(zstandard.decompress, packed)), np.uint32).astype(np.int64)
+    return np.concatenate([np.zeros(0, np.int64), *map(_unpack_one, packed)])
+
+
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    """Ascending keys as the steps between them, which are smaller."""
+    return _pack(np.diff(keys, prepend=keys.dtype.type(0)))
+
+
+def _unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack_one(packed).view(np.uint64), dtype=np.uint64)
 
 
 def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -59,16 +74,6 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Recor
         yield first + n, batch
 
 
-def _pair_bytes(pairs: np.ndarray) -> bytes:
-    return np.ascontiguousarray(pairs.view(np.uint8).reshape(-1, 8)[:, : PAIR_BITS // 8]).tobytes()
-
-
-def _pairs_from(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) * 8 // PAIR_BITS, 8), np.uint8)
-    out[:, : PAIR_BITS // 8] = np.frombuffer(data, np.uint8).reshape(len(out), PAIR_BITS // 8)
-    return out.view(np.uint64).ravel()
-
-
 def _slice_counts(rows: DataFrame, group_bits: int) -> DataFrame:
     """A row per slice and group of keys: the slice's distinct words and pairs with their training counts."""
 
@@ -78,12 +83,12 @@ def _slice_counts(rows: DataFrame, group_bits: int) -> DataFrame:
             tokens, pairs, starts = _tokens(batch["text"])
             train = np.repeat(batch["train"].to_numpy(zero_copy_only=False).astype(np.float64), np.diff(starts))
             columns = []
-            for keys, bits, as_bytes in ((tokens, 64, np.ndarray.tobytes), (pairs, PAIR_BITS, _pair_bytes)):
+            for keys, bits in ((tokens, 64), (pairs, PAIR_BITS)):
                 different, _, counts = _counted(keys, train)
                 inner = np.array([int(x) << (bits - group_bits) for x in edges[1:-1]], dtype=np.uint64)
                 cuts = [0, *np.searchsorted(different, inner).tolist(), len(different)]
                 parts = list(zip(cuts[:-1], cuts[1:], strict=True))
-                columns += [pa.array([as_bytes(different[a:b]) for a, b in parts], pa.binary())]
+                columns += [pa.array([_pack_sorted(different[a:b]) for a, b in parts], pa.binary())]
                 columns += [pa.array([_pack(counts[a:b]) for a, b in parts], pa.binary())]
             groups = pa.array(np.arange(1 << group_bits, dtype=np.int32))
             yield pa.RecordBatch.from_arrays([pa.array([number] * len(groups), pa.int64()), groups, *columns], names)
@@ -97,8 +102,8 @@ def _corpus_counts(counted: DataFrame) -> DataFrame:
 
     def summed(table: pa.Table) -> pa.Table:
         totals, sizes = [], None
-        for name, read in (("word", lambda x: np.frombuffer(x, np.uint64)), ("pair", _pairs_from)):
-            keys = [read(x) for x in table[f"{name}s"].to_pylist()]
+        for name in ("word", "pair"):
+            keys = [_unpack_sorted(x) for x in table[f"{name}s"].to_pylist()]
             different, place, counts = _counted(np.concatenate(keys), _unpack(table[f"{name}_counts"].to_pylist()))
             sizes = sizes or (int(counts.sum()), int((counts > 0).sum()))
             ends = np.cumsum([len(x) for x in keys])[:-1]
@@ -168,28 +173,39 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     ``train_tokens``, ``base_score`` (the sum of log10 of each token's smoothed
     share) and ``score`` (under the interpolated model).  Tokens are words in
     lower case and one end; a null or empty text has the end only.  Repeated rows
-    and null keys are kept as they are.  ``docs`` is read more than once and must
-    give its rows in the same order each time, as tables read from files do.
+    and null keys are kept as they are.  Counts are exact up to 2 ** 53.  ``docs`` is
+    read more than once and must give its rows in the same order each time, as tables
+    read from files do.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("train"))
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # the ranges of keys that are summed by one task each grow in number with the input's splits
+    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.rdd.getNumPartitions())
     totals = settled(_corpus_counts(_slice_counts(rows, partitions.bit_length())))
     tokens, types = totals.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
     uniform = 1 / (types + 1)
     id_type = rows.schema["id"].dataType.simpleString()
 
     def sliced() -> DataFrame:
-        def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every slice as one row, compressed for its way to the counts of its words."""
+
+        def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, batch in _numbered(batches):
-                column = pa.array([number] * batch.num_rows, pa.int64())
-                yield pa.RecordBatch.from_arrays([column, *batch.columns], ["slice", "id", "text", "train"])
+                out = pa.BufferOutputStream()
+                with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                    writer.write_batch(batch)
+                columns = [pa.array([number], pa.int64()), pa.array([out.getvalue().to_pybytes()], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["slice", "texts"])
+
+        return rows.mapInArrow(packed, "slice long, texts binary")
 
-        return rows.mapInArrow(numbered, f"slice long, id {id_type}, text string, train boolean")
+    def unpacked(texts: pa.Table) -> pa.Table:
+        return pa.ipc.open_stream(texts["texts"][0].as_buffer()).read_all()
 
     def train_flags(texts: pa.Table) -> np.ndarray:
         return texts["train"].to_numpy()
 
     def held_out_cells(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        texts = unpacked(texts)
         _, frequency, after, overall, starts = _shares(texts["text"].combine_chunks(), train_flags(texts), counts, tokens, True)
         used = np.repeat(train_flags(texts).astype(bool), np.diff(starts))
         # shares are rounded to steps of a quarter power of two, so that cells are few
@@ -204,6 +220,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     weights = learn_weights(np.array([(r[0], share(r[1]), share(r[2]), r[3]) for r in cells]).reshape(-1, 4), uniform)
 
     def scored(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        texts = unpacked(texts)
         count, frequency, after, overall, starts = _shares(texts["text"].combine_chunks(), train_flags(texts), counts, tokens, False)
         mixture = weights[frequency]
         model = np.log10(mixture[:, 0] * after + mixture[:, 1] * overall + mixture[:, 2] * uniform)

@@ -6,10 +6,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from streamforge.llm.interpolated_lm import score_texts
+from streamforge.llm.interpolated_lm import _pack, _pack_sorted, _unpack, _unpack_sorted, score_texts
 
 
 def test_counts_and_base_score(spark):
@@ -53,3 +54,11 @@ def test_weights_are_learned_on_all_slices(spark):
     docs = lambda partitions: spark.range(0, 60, 1, partitions).select(F.col("id").alias("doc_id"), text)
     score = lambda table: [r.score for r in score_texts(table, F.lit(True)).orderBy("doc_id").collect()]
     assert score(docs(40)) == pytest.approx(score(docs(1)))
+
+
+def test_packed_numbers_come_back_whole():
+    """Counts beyond 32 bits, as frequent words of a large corpus have."""
+    counts = np.array([0, 5, (1 << 32) + 5, 1 << 50])
+    assert _unpack([_pack(counts), _pack(counts[:0])]).tolist() == counts.tolist()
+    keys = np.array([3, 1 << 33, (1 << 64) - 1], np.uint64)
+    assert _unpack_sorted(_pack_sorted(keys)).tolist() == keys.tolist()
