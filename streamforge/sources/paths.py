@@ -45,10 +45,15 @@ def write_once(spark: SparkSession, path: str, text: str) -> str:
     return text
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    return [found.getPath().getName() for found in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def entries(spark: SparkSession, path: str) -> int:
     """How many files and folders ``path`` holds; 0 if it does not exist."""
-    fs, hpath = _fs_and_path(spark, path)
-    return len(fs.listStatus(hpath)) if fs.exists(hpath) else 0
+    return len(names(spark, path))
 
 
 def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
