@@ -2,8 +2,8 @@
 
 Rules are regular expressions over a text's normalised words.  Each rule has a
 keyword, and only rules whose keyword occurs are tried.  A detection inside
-another one is suppressed; of two with the same extent the rule with the higher
-priority stays.
+another one is suppressed; of two that overlap in part, or have the same extent,
+the one of the rule with the higher priority stays.
 """
 
 from __future__ import annotations
@@ -23,17 +23,21 @@ _BREAKS_ANY_CASE = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 LICENSES = """
 apache-2.0    apache    apache (?:software )?license(?: version)? 2(?: 0)?|apache 2(?: 0)?(?: license)?|asl 2 0
 apache-1.1    apache    apache (?:software )?license(?: version)? 1 1
-apache        apache    apache (?:software )?license
-mit           mit       mit(?: x11| expat)? license|mit licence
+apache        apache    apache (?:software )?licensed?
+mit           mit       mit(?: x11| expat)? licen[cs]ed?
 bsd-2-clause  bsd       (?:simplified|2 clause|two clause|freebsd) bsd license|bsd 2 clause(?: license)?
 bsd-3-clause  bsd       (?:new|revised|modified|3 clause|three clause) bsd license|bsd 3 clause(?: license)?
 bsd-4-clause  bsd       (?:original|old|4 clause|four clause) bsd license|bsd 4 clause(?: license)?
-bsd           bsd       bsd (?:style )?license
+bsd           bsd       bsd (?:style )?licensed?
 gpl-2.0       general   (?:gnu )?general public license(?: as published by the free software foundation)?(?: either)?(?: version| v)? (?:2|v2)(?: 0)?
 gpl-3.0       general   (?:gnu )?general public license(?: as published by the free software foundation)?(?: either)?(?: version| v)? (?:3|v3)(?: 0)?
 gpl-2.0       gpl       (?:gnu )?gpl(?: version| v)? ?2(?: 0)?(?: only| or later)?|gplv2
 gpl-3.0       gpl       (?:gnu )?gpl(?: version| v)? ?3(?: 0)?(?: only| or later)?|gplv3
-gpl           gpl       gnu gpl
+gpl           gpl       gnu gpl|gpl licensed
+lgpl-2.1      lgpl      (?:gnu )?lgpl(?: version| v)? ?2 1(?: only| or later)?|lgplv2 1
+lgpl-3.0      lgpl      (?:gnu )?lgpl(?: version| v)? ?3(?: 0)?(?: only| or later)?|lgplv3
+lgpl          lgpl      (?:gnu )?lgpl
+agpl-3.0      agpl      (?:gnu )?agpl(?: version| v)? ?3(?: 0)?(?: only| or later)?|agplv3
 lgpl-2.1      lesser    (?:gnu )?lesser general public license(?: version| v)? 2 1
 lgpl-3.0      lesser    (?:gnu )?lesser general public license(?: version| v)? 3(?: 0)?
 lgpl          lesser    (?:gnu )?lesser general public license
@@ -72,9 +76,58 @@ cc-by-nd      cc        cc by nd(?: [1234] [05])?
 public-domain domain    (?:in|into|to) the public domain
 """
 
-#: How a license is stated, with the rule's priority and how sure a match is.
-FORMS = (
+#: Label, keyword and SPDX identifier of each license, as words.
+IDENTIFIERS = """
+0bsd          0bsd      0bsd
+agpl-3.0      agpl      agpl 3 0(?: only| or later)?
+apache-1.1    apache    apache 1 1
+apache-2.0    apache    apache 2 0
+artistic-2.0  artistic  artistic 2 0
+boost-1.0     bsl       bsl 1 0
+bsd-2-clause  bsd       bsd 2 clause
+bsd-3-clause  bsd       bsd 3 clause
+bsd-4-clause  bsd       bsd 4 clause
+cc-by         cc        cc by [1-4] [05]
+cc-by-nc      cc        cc by nc(?: sa| nd)? [1-4] [05]
+cc-by-nd      cc        cc by nd [1-4] [05]
+cc-by-sa      cc        cc by sa [1-4] [05]
+cc0-1.0       cc0       cc0 1 0
+cddl          cddl      cddl 1 [01]
+cpl-1.0       cpl       cpl 1 0
+epl-1.0       epl       epl 1 0
+epl-2.0       epl       epl 2 0
+eupl          eupl      eupl 1 [012]
+gfdl          gfdl      gfdl 1 [123](?: only| or later)?
+gpl-2.0       gpl       gpl 2 0(?: only| or later)?
+gpl-3.0       gpl       gpl 3 0(?: only| or later)?
+isc           isc       isc
+lgpl          lgpl      lgpl 2 0(?: only| or later)?
+lgpl-2.1      lgpl      lgpl 2 1(?: only| or later)?
+lgpl-3.0      lgpl      lgpl 3 0(?: only| or later)?
+mit           mit       mit
+mpl-1.1       mpl       mpl 1 1
+mpl-2.0       mpl       mpl 2 0
+odbl          odbl      odbl 1 0
+ofl-1.1       ofl       ofl 1 1
+openssl       openssl   openssl
+php-3.01      php       php 3 01
+postgresql    postgres  postgresql
+python-2.0    psf       psf 2 0
+python-2.0    python    python 2 0
+unlicense     unlicense unlicense
+wtfpl         wtfpl     wtfpl
+zlib          zlib      zlib
+"""
+
+#: How an identifier is stated: in its own tag, as a further one there, or after words that leave no doubt.
+IDENTIFIER_FORMS = (
     ("spdx license identifier (?:{name})", 50, 1.0),
+    ("(?:or|and) (?<=spdx license identifier [a-z0-9 ]{{5,60}})(?:{name})", 50, 1.0),
+    ("licensed under (?:the )?(?:{name})", 40, 0.9),
+)
+
+#: How a license is stated by its name, with the rule's priority and how sure a match is.
+FORMS = (
     ("(?:dual |re)?(?:licensed|released|distributed|published|available|redistributed) under (?:the terms of )?(?:the |an? )?(?:{name})", 40, 1.0),
     ("(?:under|subject to|governed by|covered by) (?:the )?(?:terms (?:and conditions )?(?:of|in) )?(?:the |an? )?(?:{name})", 30, 0.9),
     ("(?:see|copy of|accompanying) (?:the )?(?:{name})", 20, 0.7),
@@ -113,11 +166,14 @@ class Signature:
 
 
 def signatures() -> list[Signature]:
-    """All rules: the fixed phrases, every license in every form, and sentences of license texts."""
+    """All rules: the fixed phrases, every license by name and identifier in every form, and sentences of license texts."""
     rules = [Signature(f" {words} ", words, label, 0, 0.5, True) for words, label in PHRASES]
     for line in LICENSES.strip().splitlines():
         label, keyword, name = line.split(None, 2)
         rules += [Signature(keyword, form.format(name=name), label, priority, score) for form, priority, score in FORMS]
+    for line in IDENTIFIERS.strip().splitlines():
+        label, keyword, name = line.split(None, 2)
+        rules += [Signature(keyword, form.format(name=name), label, priority, score) for form, priority, score in IDENTIFIER_FORMS]
     for line in TEXTS.strip().splitlines():
         label, keyword, sentence = line.split(None, 2)
         rules.append(Signature(keyword, sentence, label, 45, 1.0))
@@ -148,7 +204,10 @@ def _found_by(rule: Column, words: Column) -> Column:
 
 
 def _unsuppressed(found: Column) -> Column:
-    """Without detections inside an earlier, longer or more important one; phrases always stay."""
+    """Without detections inside another one, or less important than one they overlap; phrases always stay.
+
+    The last detection kept so far is the one that ends at ``reach``.
+    """
 
     def order(a: Column, b: Column) -> Column:
         less, more = F.lit(-1), F.lit(1)
@@ -159,12 +218,18 @@ def _unsuppressed(found: Column) -> Column:
         )
 
     def step(state: Column, x: Column) -> Column:
-        stays = x["phrase"] | (x["end"] > state["reach"])
-        reach = F.when(x["phrase"], state["reach"]).otherwise(F.greatest(state["reach"], x["end"]))
-        kept = F.when(stays, F.array_append(state["kept"], x)).otherwise(state["kept"])
-        return F.struct(reach.alias("reach"), kept.cast(_DETECTIONS).alias("kept"))
+        overlaps = x["start"] < state["reach"]
+        beyond = (x["end"] > state["reach"]) & (~overlaps | (x["priority"] >= state["priority"]))
+        replaces = ~x["phrase"] & beyond & overlaps & (x["priority"] > state["priority"])
+        before = F.when(replaces, F.filter(state["kept"], lambda y: y["phrase"] | (y["end"] != state["reach"]))).otherwise(state["kept"])
+        counts = ~x["phrase"] & beyond
+        return F.struct(
+            F.when(counts, x["end"]).otherwise(state["reach"]).alias("reach"),
+            F.when(counts, x["priority"]).otherwise(state["priority"]).alias("priority"),
+            F.when(x["phrase"] | beyond, F.array_append(before, x)).otherwise(before).cast(_DETECTIONS).alias("kept"),
+        )
 
-    start = F.struct(F.lit(0).cast("long").alias("reach"), F.array().cast(_DETECTIONS).alias("kept"))
+    start = F.struct(F.lit(0).cast("long").alias("reach"), F.lit(0).alias("priority"), F.array().cast(_DETECTIONS).alias("kept"))
     return F.aggregate(F.array_sort(found, order), start, step, lambda state: state["kept"])
 
 

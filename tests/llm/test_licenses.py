@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from streamforge.llm.licenses import PHRASES, find_licenses, signatures
+from streamforge.llm.licenses import PHRASES, Signature, find_licenses, signatures
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -41,7 +41,17 @@ def test_known_statements(spark):
         "This work is licensed under the GNU General Public License, version 3.": {"gpl-3.0", "gpl"},
         "SPDX-License-Identifier: BSD-3-Clause": {"bsd-3-clause"},
         "Creative Commons Attribution-ShareAlike 4.0 International": {"cc-by-sa"},
+        "SPDX-License-Identifier: MIT": {"mit"},
+        "// SPDX-License-Identifier: ISC */": {"isc"},
+        "SPDX-License-Identifier: MPL-2.0": {"mpl-2.0"},
+        "SPDX-License-Identifier: LGPL-2.1-or-later": {"lgpl-2.1"},
+        "SPDX-License-Identifier: AGPL-3.0": {"agpl-3.0"},
+        "SPDX-License-Identifier: (MIT OR Apache-2.0) AND ISC": {"mit", "apache-2.0", "isc"},
+        "Licensed under the LGPL v2.1": {"lgpl-2.1"},
+        "Licensed under MIT or later agreements": {"mit"},
+        "MIT licensed": {"mit"},
         "the committee permits it": set(),
+        "Students of MIT and ISC members": set(),
     }
     found = _found(spark, list(texts))
     for i, (text, labels) in enumerate(texts.items()):
@@ -73,6 +83,22 @@ def test_license_texts_without_a_name(spark):
         assert {x.label for x in found[i].licenses} == labels, text
 
 
+def test_priority_decides_between_overlapping_rules(spark):
+    """Made-up rules whose matches overlap in part, lie inside each other or are equal."""
+    rule = lambda pattern, label, priority: Signature("b", pattern, label, priority, 1.0)
+    cases = [
+        ([rule("a b", "low", 1), rule("b c", "high", 2)], {"high"}),
+        ([rule("a b", "high", 2), rule("b c", "low", 1)], {"high"}),
+        ([rule("a b", "one", 1), rule("b c", "other", 1)], {"one", "other"}),
+        ([rule("a b c", "long", 1), rule("b", "inside", 9)], {"long"}),
+        ([rule("a b", "low", 1), rule("a b", "high", 2)], {"high"}),
+        ([Signature("b", "a b", "phrase", 0, 1.0, True), rule("b c", "high", 2)], {"phrase", "high"}),
+    ]
+    docs = spark.createDataFrame([(1, "A b, c")], "doc_id long, text string")
+    for rules, labels in cases:
+        assert {x.label for x in find_licenses(docs, rules=rules).first().licenses} == labels
+
+
 def test_extra_columns_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "mit license", 1), (2, None, 2)], "doc_id long, text string, licenses int")
     assert sorted(len(r.licenses) for r in find_licenses(docs).collect()) == [0, 1]
