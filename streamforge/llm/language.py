@@ -25,19 +25,24 @@ _ASCII_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(2
 #: a short block as it is when it saves little; with the run it saves enough.
 _RUN = b" " * 256
 
-#: Texts longer than this are no dictionary samples.
+#: Of longer texts, a piece of this many characters is a sample.
 LONGEST_SAMPLE = 10_000
 
+#: Size of a language's dictionary.
+DICTIONARY_BYTES = 64 << 10
+
 
 def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_language: int = 100) -> dict[str, str]:
     """About ``texts_per_language`` texts of each language, joined, by language, the most frequent first.
 
-    The sample is bounded: texts are chosen evenly by their hash, each of at most
-    ``LONGEST_SAMPLE`` characters.  Rows without text or language are ignored.
+    The sample is bounded: texts are chosen evenly by their hash, and of a long text
+    a piece of ``LONGEST_SAMPLE`` characters is used, at a place that its hash gives.
+    All texts have a part in the result, which has the size of a dictionary.  Rows
+    without text or language are ignored.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
-        F.col("lang").isNotNull() & F.length("text").between(1, LONGEST_SAMPLE)
-    )
+    spare = F.greatest(F.length(text) - LONGEST_SAMPLE, F.lit(0)) + 1
+    piece = F.substr(F.col(text), (F.pmod(F.xxhash64(text), spare) + 1).cast("int"), F.lit(LONGEST_SAMPLE))
+    rows = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(piece.alias("text"), F.col(lang).alias("lang"))
     counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
     if not counts:
         return {}
@@ -48,7 +53,7 @@ def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
     found: dict[str, set[str]] = {name: set() for name in counts}
     for row in rows.where(chosen).distinct().collect():
         found[row["lang"]].add(row["text"])
-    return {name: "\n".join(sorted(found[name])) for name in sorted(found, key=lambda x: (-counts[x], x)) if found[name]}
+    return {name: _even_parts(found[name]) for name in sorted(found, key=lambda x: (-counts[x], x)) if found[name]}
 
 
 def _letters(text: str) -> bytes:
@@ -56,10 +61,20 @@ def _letters(text: str) -> bytes:
     return b" ".join(text.lower().encode("utf-8", "replace").translate(_ASCII_LETTERS).split())
 
 
+def _even_parts(texts: set[str], size: int = DICTIONARY_BYTES) -> str:
+    """The letters of all texts in ``size`` bytes; what short texts leave goes to the longer ones."""
+    parts, left = [], size
+    for k, letters in enumerate(sorted(map(_letters, texts), key=lambda x: (len(x), x))):
+        part = letters[: max(left // (len(texts) - k) - 1, 0)]
+        parts.append(part)
+        left -= len(part) + 1
+    return b"\n".join(parts).decode("utf-8", "ignore")
+
+
 class CompressionClassifier:
     """Sizes of texts under each language's dictionary."""
 
-    def __init__(self, samples: dict[str, str], dictionary_bytes: int = 64 << 10, block_bytes: int = 8 << 10, level: int = 5):
+    def __init__(self, samples: dict[str, str], dictionary_bytes: int = DICTIONARY_BYTES, block_bytes: int = 8 << 10, level: int = 5):
         self.languages = list(samples)
         self._block = block_bytes
         self._compressors = []
