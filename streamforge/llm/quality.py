@@ -131,7 +131,14 @@ def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "tex
 
 
 def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Every measure of every text of ``docs`` (``doc_id``, ``text``), and which rule rejects it, if any."""
+    """Every measure of every text of ``docs`` (``doc_id``, ``text``), and which rule rejects it, if any.
+
+    The cascade gives the verdict; ``rejected_by`` then names the first rule, in the
+    order of ``rules``, that rejects the text, so it does not depend on measured times.
+    A null or empty text has no words and is rejected by ``few_words``.  Repeated rows
+    and null ids are kept as they are.
+    """
     taken = measure_text()
     measured = docs.select("doc_id", *[taken(name).alias(name) for name in MEASURES])
-    return measured.withColumn("rejected_by", rejected_by(order_rules(docs, rules), F.col))
+    verdict = rejected_by(order_rules(docs, rules), F.col)
+    return measured.withColumn("rejected_by", F.when(verdict.isNotNull(), rejected_by(rules, F.col)))

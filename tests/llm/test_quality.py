@@ -35,6 +35,8 @@ def test_measures_equal_plain_counts(spark):
         assert got == _expected(texts[row.doc_id]), texts[row.doc_id]
         base = row.n_words < 50 or 100 * row.n_repeat_words > 50 * row.n_words
         assert row.rejected_by is not None or not base
+        # of several rules the first in their fixed order is named
+        assert (row.rejected_by == "few_words") == (row.n_words < 50)
 
 
 def test_order_changes_no_verdict_and_rows_stay_whole(spark):
