@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
-from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,10 +152,13 @@ GRID_FIT_INTERCEPT = [False, True]
 GRID_ELASTIC_NET = [0.0, 0.5, 1.0]
 
 
-def tune_categorical(train: DataFrame, features: list[str] = NUMERIC, parallelism: int = 4) -> PipelineModel:
-    """Best of the twelve-point grid on an 80/20 cut of the training rows, refitted as chosen."""
+def tune_categorical(train: DataFrame, features: list[str] = NUMERIC) -> PipelineModel:
+    """Best of the twelve-point grid on an 80/20 cut of the training rows, refitted as chosen.
+
+    The features are the same for every setting, so they are fitted and computed once.
+    """
+    prepare = Pipeline(stages=[frequency_indexer(CATEGORIES), assembler(features + CATEGORY_INDICES)])
     lr = ridge()
-    pipeline = Pipeline(stages=[frequency_indexer(CATEGORIES), assembler(features + CATEGORY_INDICES), lr])
     grid = (
         ParamGridBuilder()
         .addGrid(lr.regParam, GRID_REG_PARAMS)
@@ -164,15 +166,16 @@ def tune_categorical(train: DataFrame, features: list[str] = NUMERIC, parallelis
         .addGrid(lr.elasticNetParam, GRID_ELASTIC_NET)
         .build()
     )
-    tuner = TrainValidationSplit(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(labelCol=LABEL, metricName="rmse"),
-        trainRatio=0.8,
-        seed=int(SPLIT_SEED),
-        parallelism=parallelism,
-    )
-    return tuner.fit(train).bestModel
+    fit_rows, validation = train.randomSplit([0.8, 0.2], seed=int(SPLIT_SEED))
+    prepared = prepare.fit(fit_rows)
+    fit_rows, validation = (prepared.transform(rows).select("features", LABEL).cache() for rows in (fit_rows, validation))
+    try:
+        errors = [rmse(model.transform(validation), LABEL) for model in lr.fit(fit_rows, grid)]
+    finally:
+        fit_rows.unpersist()
+        validation.unpersist()
+    best = grid[errors.index(min(errors))]
+    return Pipeline(stages=[*prepare.getStages(), lr.copy(best)]).fit(train)
 
 
 def house_price_tune(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -125,9 +125,8 @@ def delivery_delay_summary(spark: SparkSession, tables_dir: str, work_dir: str |
 
     Event time is the customer delivery time parsed from 'delivered' messages
     (weeks start on Monday, UTC); a one-day watermark closes a week.  Copies
-    and retries of an order's delivered message count once per week (a
-    watermarked de-duplication feeds the weekly count), and a week is emitted
-    once, after it closes.
+    and retries of an order's delivered message count once per week, and the
+    order is late if any of them says so.  A week is emitted once, after it closes.
     """
 
     fields = ["order_id", "order_status", "order_delivered_customer_date", "order_estimated_delivery_date"]
@@ -138,11 +137,9 @@ def delivery_delay_summary(spark: SparkSession, tables_dir: str, work_dir: str |
         parse_utc_time("order_estimated_delivery_date").alias("estimated"),
     )
     timed = with_watermark(delivered.where(F.col("delivered_at").isNotNull()), "delivered_at", "1 day")
-    weekly = timed.select(
-        "order_id",
-        F.window("delivered_at", "7 days", "7 days", "4 days").alias("_week"),
-        (F.col("delivered_at") > F.col("estimated")).alias("late"),
-    ).dropDuplicates(["order_id", "_week"])
+    weekly = timed.groupBy("order_id", F.window("delivered_at", "7 days", "7 days", "4 days").alias("_week")).agg(
+        F.max(F.col("delivered_at") > F.col("estimated")).alias("late")
+    )
     counts = weekly.groupBy(F.window(F.window_time("_week"), "7 days", "7 days", "4 days").alias("_w")).agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.sum(F.when(F.col("late"), 1).otherwise(0)).cast("long").alias("after_estimate"),
@@ -165,11 +162,11 @@ DELIVERY_DELAY_SUMMARY_SQL = DECODED_ORDERS_SQL + f"""
   SELECT *, to_timestamp(((epoch_us(delivered_at) - 345600000000) // 604800000000) * 604800 + 345600) AS week_start
   FROM delivered WHERE delivered_at IS NOT NULL
 ), firsts AS (
-  SELECT order_id, week_start, bool_or(delivered_at > estimated) AS any_late, bool_and(delivered_at > estimated) AS all_late
+  SELECT order_id, week_start, coalesce(bool_or(delivered_at > estimated), false) AS late
   FROM timed GROUP BY 1, 2
 )
-SELECT week_start, count(*) AS delivered_orders, sum(CASE WHEN all_late THEN 1 ELSE 0 END)::BIGINT AS after_estimate,
-       round(sum(CASE WHEN all_late THEN 1 ELSE 0 END) / count(*), 6) AS share_after_estimate
+SELECT week_start, count(*) AS delivered_orders, sum(CASE WHEN late THEN 1 ELSE 0 END)::BIGINT AS after_estimate,
+       round(sum(CASE WHEN late THEN 1 ELSE 0 END) / count(*), 6) AS share_after_estimate
 FROM firsts
 GROUP BY 1
 HAVING week_start + INTERVAL 7 DAY <= (SELECT max(delivered_at) - INTERVAL 1 DAY FROM timed)

@@ -4,6 +4,7 @@ import pytest
 
 from streamforge.plans import order_state
 from tests.conftest import assert_same_rows
+from tests.messages import land, message
 
 
 @pytest.mark.parametrize(
@@ -37,3 +38,16 @@ def test_late_write_does_not_replace_newer_status(spark, tmp_path):
     table.upsert(newer)
     table.upsert(older)
     assert table.read().first()["order_status"] == "shipped"
+
+
+def test_an_order_is_late_if_any_delivered_message_says_so(spark, tmp_path):
+    """Made-up orders; the messages of the first one disagree, and a much later delivery closes the week."""
+    sent = lambda offset, order, day, estimated: message(
+        offset, 0, order_id=order, order_status="delivered", order_delivered_customer_date=f"2026-03-{day:02} 00:00:00",
+        order_estimated_delivery_date=f"2026-03-{estimated:02} 00:00:00",
+    )
+    rows = [sent(1, "a", 4, 9), sent(2, "a", 4, 3), sent(3, "a", 4, 9), sent(4, "b", 5, 9), sent(5, "c", 30, 31)]
+    for name, files in (("one", [rows]), ("several", [[row] for row in rows])):
+        land(spark, tmp_path / name, *files)
+        found = order_state.delivery_delay_summary(spark, str(tmp_path / name)).collect()
+        assert [tuple(r)[1:] for r in found] == [(2, 1, 0.5)]
