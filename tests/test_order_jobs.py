@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from streamforge.operators.joins import _copied, frequent_keys
 from streamforge.plans import late_delivery, order_checks, order_ingest, order_names, order_transitions, orders, topic
+from streamforge.plans.common import order_stream
 from streamforge.streaming.sinks import drain
 from tests.conftest import assert_same_rows, duck
 from tests.messages import at, land, message
@@ -101,6 +102,21 @@ def test_ingest_gives_reasons_and_resumes(spark, tmp_path):
     assert quarantine.read().where("reason = 'bad_time'").first().value == REASONS[8][0]
 
 
+def test_ingest_reads_a_batch_once(spark, tmp_path):
+    """Made-up values for both tables; a function counts how often a message is read."""
+    land(spark, tmp_path, [message(k, 0, value) for k, (value, _) in enumerate(REASONS)])
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        reads.add(1)
+        return value
+
+    messages = order_stream(spark, str(tmp_path)).withColumn("value", F.udf(counted, "binary")("value"))
+    drain(order_ingest.ingest_orders(messages, str(tmp_path / "tables"), str(tmp_path / "checkpoint")))
+    assert [table.read().count() for table in order_ingest.order_tables(spark, str(tmp_path / "tables"))] == [1, len(REASONS) - 1]
+    assert reads.value == len(REASONS)
+
+
 def test_publishing_twice_doubles_the_messages(spark, tmp_path):
     """Made-up orders published by two streams, one of which repeats its batch after a failure."""
     land(spark, tmp_path, [message(k, 0, order_id=f"o{k}") for k in range(5)] + [message(9, 0, b"broken")])
