@@ -7,10 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from streamforge.operators import lifecycle
 from streamforge.operators.joins import _copied, frequent_keys
 from streamforge.plans import late_delivery, order_checks, order_ingest, order_names, order_transitions, orders, topic
-from streamforge.plans.common import order_stream
-from streamforge.streaming.sinks import drain
+from streamforge.plans.common import decoded_order_stream, order_stream
+from streamforge.streaming.sinks import drain, parquet_sink
 from tests.conftest import assert_same_rows, duck
 from tests.messages import at, land, message
 
@@ -76,6 +77,21 @@ def test_transitions_end_with_delivery_or_timeout(spark, tmp_path):
     assert sorted((r.order_id, r.timed_out) for r in found.collect()) == [("done", False), ("next", True)]
 
 
+def test_many_orders_share_a_state(spark, tmp_path):
+    """Made-up orders, more than there are groups of state, every third of them delivered."""
+    n = lifecycle.GROUPS * 2
+    sent = [message(k, 0, order_id=f"o{k}", order_status="created") for k in range(n)]
+    sent += [message(n + k, 1, order_id=f"o{k}", order_status="delivered") for k in range(0, n, 3)] + [message(3 * n, 5, b"broken")]
+    land(spark, tmp_path, sent)
+    stream = decoded_order_stream(spark, str(tmp_path), fields=["order_id", "order_status"], keep=("timestamp",))
+    ended = lifecycle.first_status_times(stream, "order_id", "order_status", "timestamp", ["created", "delivered"])
+    query = drain(parquet_sink(ended, str(tmp_path / "out"), str(tmp_path / "checkpoint")))
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= lifecycle.GROUPS
+    rows = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert sorted(r.order_id for r in rows) == sorted(f"o{k}" for k in range(0, n, 3))
+    assert {(r.delivered - r.created, r.ended_at == r.delivered, r.timed_out) for r in rows} == {(dt.timedelta(days=1), True, False)}
+
+
 REASONS = [
     (b"", "no_value"), (b"{", "not_json"), (b'{"order_id":"x","order_status":"created"} junk', "not_json"), (b"[]", "not_json"),
     (b'{"order_status":"created"}', "no_order_id"), (b'{"order_id":"  ","order_status":"created"}', "no_order_id"),
