@@ -90,7 +90,7 @@ def test_every_line_of_a_key_meets_one_like_it():
 
     signatures = [0, 0, 0xFFFF_FFFF_FFFF_FFFF, 0, 0xFFFF_FFFF_FFFF_FFFF, 0x5555_5555_5555_5555]
     records = np.array([(7, k, x, 100) for k, x in enumerate(signatures)] + [(7, 1, 0, 100), (8, 0, 0, 100)], _RECORD)
-    assert alike_pairs(records, 0.9).tolist() == [[0, 1], [0, 3], [2, 4]]
+    assert alike_pairs(records, 0.9).tolist() == [[0, 1], [0, 3], [1, 3], [2, 4]]
 
 
 def test_lines_with_changed_words_share_a_key():
@@ -107,6 +107,35 @@ def test_lines_with_changed_words_share_a_key():
         assert (before == after).any(axis=1).mean() > 0.95, size
 
 
+def test_lines_with_typing_errors_share_a_key():
+    """Made-up lines, each with a twentieth to a tenth of its characters replaced all over the line."""
+    pick = random.Random(8)
+    letter = lambda: pick.choice("abcdefghijklmnopqrstuvwxyz ")
+    for size in (25, 40, 60, 80, 200, 600):
+        for part, least in ((20, 0.97), (10, 0.9)):
+            lines = [[letter() for _ in range(size)] for _ in range(300)]
+            changed = [list(line) for line in lines]
+            for line in changed:
+                for place in pick.sample(range(size), size // part):
+                    line[place] = letter()
+            before, after = (band_keys(pa.array(["".join(line) for line in x]))[0] for x in (lines, changed))
+            share = (before == after).any(axis=1).mean()
+            assert share > least, (size, part)
+
+
+def test_near_lines_are_linked_though_neither_is_near_the_first(spark):
+    """Made-up lines with a common beginning: the first is unlike the others, and each of these is near the next one only."""
+    pick = random.Random(9)
+    letters = lambda size: "".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(size))
+    start, rest = letters(100), letters(100)
+    steps = [start + rest]
+    for k in range(1, 7):
+        steps.append(steps[-1][: 100 + 15 * (k - 1)] + letters(15) + steps[-1][100 + 15 * k :])
+    docs = [(0, start + letters(100))] + [(i + 1, line) for i, line in enumerate(pick.sample(steps, len(steps)))]
+    kept = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in kept.collect()} == _expected(docs, 20)
+
+
 def test_short_lines_and_text_without_spaces(spark):
     """Made-up lines of few words: equal ones repeat, numbered ones do not."""
     docs = [(1, "Read more\nChapter 11\n本文由编辑部整理发布，转载请注明出处和作者姓名，谢谢合作。"), (2, "read more!\nChapter 12\n...\n本文由编辑部整理发布，转载请注明出处和作者姓名，谢谢支持。\n...")]
