@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
-from streamforge.llm.near_duplicates import near_duplicate_groups
+import pyarrow as pa
+
+from streamforge.llm.near_duplicates import hashed_sets, near_duplicate_groups
 
 
 def _shingles(text, width):
@@ -63,3 +66,14 @@ def test_odd_rows(spark):
     got = [tuple(r) for r in near_duplicate_groups(docs).select("doc_id", "component_id", "kept").collect()]
     assert sorted(got, key=str) == sorted([(1, 1, True), (1, 1, True), (None, None, True), (3, 1, False), (4, 4, True)], key=str)
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_hashing_many_texts_takes_little_memory():
+    """Made-up texts of 8 MB in one batch."""
+    texts = pa.RecordBatch.from_arrays([pa.array([f"{i} some words of a text " * 400 for i in range(800)])], ["text"])
+    tracemalloc.start()
+    try:
+        assert sum(len(sets) for _, sets in hashed_sets(iter([texts]), 5)) == 800
+        assert tracemalloc.get_traced_memory()[1] < 80 << 20
+    finally:
+        tracemalloc.stop()
