@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from streamforge.llm.line_duplicates import alike_pairs, band_keys, drop_repeated_lines, within
+from streamforge.llm.line_duplicates import alike_pairs, band_keys, drop_repeated_lines, letter_counts, letters_apart, within
 
 
 def _near(a, b):
@@ -84,6 +84,34 @@ def test_edit_distance_with_a_limit():
             assert within(a, b, most) == (_distance(a, b) <= most), (a, b, most)
 
 
+def test_letter_counts_rule_out_unlike_lines_only():
+    """Made-up lines: edited ones differ by no more than their edits allow, most others by more."""
+    pick = random.Random(3)
+    letters = "eeettaoinsrhldu  éß中😀xyz"
+    lines = ["".join(pick.choice(letters) for _ in range(pick.randint(20, 120))) for _ in range(400)]
+    edited = []
+    for line in lines:
+        chars = list(line)
+        for _ in range(len(line) // 10):
+            place = pick.randrange(len(chars))
+            chars[place : place + pick.randint(0, 1)] = pick.choice(letters) * pick.randint(0, 1)
+        edited.append("".join(chars))
+    sizes = np.array([len(line) for line in lines])
+    counts = letter_counts(pa.array(lines))
+    assert (letters_apart(counts, letter_counts(pa.array(edited))) <= 2 * (sizes // 10)).all()
+    assert letters_apart(counts, counts).max() == 0
+    assert (letters_apart(counts, np.roll(counts, 1)) > 2 * (sizes // 10)).mean() > 0.8
+
+
+def test_unlike_lines_with_a_common_passage_are_no_pairs():
+    """Made-up records of one key: only the lines with about the same letters may be near."""
+    from streamforge.llm.line_duplicates import _SENT
+
+    counts = letter_counts(pa.array(["the same passage " + rest for rest in ("aaaaaaaannnnnnnn", "aaaaaaaannnnnnnb", "oooooooossssssss")]))
+    records = np.array([(7, k, 0, 33, x) for k, x in enumerate(counts)], _SENT)
+    assert alike_pairs(records, 0.9).tolist() == [[0, 1]]
+
+
 def test_every_line_of_a_key_meets_one_like_it():
     """Made-up records of one key: two groups of like signatures and one line alone."""
     from streamforge.llm.line_duplicates import _RECORD
